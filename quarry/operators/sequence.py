@@ -14,6 +14,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, cols: list[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``cols`` where null equals null; keeps the left key columns."""
+    renamed = right
+    for c in cols:
+        renamed = renamed.withColumnRenamed(c, f"{c}__r")
+    cond = [left[c].eqNullSafe(renamed[f"{c}__r"]) for c in cols]
+    return left.join(renamed, cond, how).drop(*[f"{c}__r" for c in cols])
+
+
 def _ranged(df: DataFrame, keys: list[str], order: list[Column], num_partitions: int | None) -> DataFrame:
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -53,7 +62,7 @@ def running_aggregates(df: DataFrame, keys: list[str], order: list[Column],
     for out in sums:
         offs.append(F.sum(f"_ss_{out}").over(prior).alias(f"_os_{out}"))
     offsets = segments.select(*offs)
-    joined = local.join(offsets, seg)
+    joined = join_null_safe(local, offsets, seg)
     if count_out:
         joined = joined.withColumn(count_out, (F.col("_lc") + F.col("_oc")).cast("long"))
     for out in sums:
@@ -85,7 +94,7 @@ def neighbours(df: DataFrame, keys: list[str], order: list[Column], cols: list[s
     kw = Window.partitionBy(*keys).orderBy("_pid")
     seg_rows = seg_rows.select(*seg, F.lag("_last").over(kw).alias("_prev_seg_last"),
                                F.lead("_first").over(kw).alias("_next_seg_first"))
-    joined = local.join(seg_rows, seg)
+    joined = join_null_safe(local, seg_rows, seg)
     for c in cols:
         joined = joined.withColumn(
             f"prev_{c}", F.when(F.col("_rn") == 1, F.col("_prev_seg_last")[c]).otherwise(F.col(f"prev_{c}")))
