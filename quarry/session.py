@@ -69,3 +69,26 @@ def scratch(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the work root for one run of a job."""
     path = os.path.join(work_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (pandas UDFs and
+    grouped maps) by adding a zip of it to the session, once per session."""
+    import zipfile
+
+    key = spark.sparkContext.applicationId
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out = os.path.join(work_root(spark), f"quarry-pkg-{uuid.uuid4().hex[:8]}.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+        for base, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(base, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(out)
+    _SHIPPED.add(key)
