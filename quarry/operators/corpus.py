@@ -27,8 +27,8 @@ def ingest_pages(pages: DataFrame) -> DataFrame:
     df = pages.withColumn("_t", text).withColumn("_seg", F.split("path", "/"))
     seg = F.col("_seg")
     n = F.size(seg)
-    is_page = (n == 5) & (seg[0] == "manuals") & seg[4].endswith(".md")
-    is_index = (n == 4) & (seg[0] == "manuals") & (seg[3] == "index.md")
+    is_page = (n == 5) & (F.get(seg, 0) == "manuals") & F.coalesce(F.get(seg, 4).endswith(".md"), F.lit(False))
+    is_index = (n == 4) & (F.get(seg, 0) == "manuals") & F.coalesce(F.get(seg, 3) == "index.md", F.lit(False))
     fm = F.regexp_extract(F.col("_t"), FRONT_MATTER, 0)
     has_fm = fm != ""
     fm_title = F.regexp_extract(fm, "(?m)^title:(.*)$", 1)
@@ -45,9 +45,9 @@ def ingest_pages(pages: DataFrame) -> DataFrame:
     body = utrim(F.regexp_replace(F.regexp_replace(F.col("_t"), FRONT_MATTER, ""), HTML_COMMENT, ""))
     out = df.select(
         "path",
-        F.when(is_page | is_index, seg[1]).alias("product"),
-        F.when(is_page | is_index, seg[2]).alias("version"),
-        F.when(is_page, seg[3]).alias("section"),
+        F.when(is_page | is_index, F.get(seg, 1)).alias("product"),
+        F.when(is_page | is_index, F.get(seg, 2)).alias("version"),
+        F.when(is_page, F.get(seg, 3)).alias("section"),
         title.alias("title"), body.alias("body"),
         F.col("length"), F.octet_length("content").alias("_bytes"))
     return out.withColumn("n_words", F.size(F.regexp_extract_all("body", F.lit(UWORD), 0)).cast("long")) \
