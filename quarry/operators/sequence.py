@@ -76,7 +76,9 @@ def running_aggregates(df: DataFrame, keys: list[str], order: list[Column],
 def neighbours(df: DataFrame, keys: list[str], order: list[Column], cols: list[str],
                num_partitions: int | None = None) -> DataFrame:
     """Add ``prev_<c>`` and ``next_<c>`` for each column in ``cols``: the
-    values of the previous and next row of the same key in ``order``."""
+    values of the previous and next row of the same key in ``order``.
+
+    ``order`` holds plain ascending columns (nulls sort first)."""
     r = _ranged(df, keys, order, num_partitions)
     seg = ["_pid"] + keys
     w = Window.partitionBy(*seg).orderBy(*order)
