@@ -1,0 +1,41 @@
+"""File layout operators: partitioned writes and small-file compaction."""
+
+from __future__ import annotations
+
+import math
+import os
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quarry.streaming import files
+
+TARGET_FILE_BYTES = 128 * 1024 * 1024
+
+
+def compact_partitioned(spark: SparkSession, src: str, dst_root: str, partition_col: str,
+                        target_bytes: int = TARGET_FILE_BYTES) -> str:
+    """Rewrite a partitioned Parquet folder into files of about
+    ``target_bytes``; returns the path of the compacted copy.
+
+    The copy is written under a temporary name and published by one rename
+    once complete, so a reader sees either the old folder or the whole new
+    one.  The number of files per partition is bounded by the partition's
+    size: ceil(bytes / target) files, using the measured input size."""
+    sizes = {}
+    for name in files.list_names(spark, src):
+        if name.startswith(f"{partition_col}="):
+            sizes[name.split("=", 1)[1]] = files.total_bytes(spark, os.path.join(src, name))
+    df = spark.read.parquet(src)
+    buckets = {k: max(1, math.ceil(v / target_bytes)) for k, v in sizes.items()}
+    n_files = F.lit(1)
+    for k, b in buckets.items():
+        n_files = F.when(F.col(partition_col).cast("string") == k, F.lit(b)).otherwise(n_files)
+    spread = df.withColumn("_slot", F.pmod(F.xxhash64(*[c for c in df.columns]), n_files))
+    out = spread.repartition(partition_col, "_slot").drop("_slot")
+    tmp = os.path.join(dst_root, f"_tmp-compact-{uuid.uuid4().hex[:8]}")
+    out.write.partitionBy(partition_col).parquet(tmp)
+    final = os.path.join(dst_root, f"compacted-{uuid.uuid4().hex[:8]}")
+    files.rename(spark, tmp, final)
+    return final

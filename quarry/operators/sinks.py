@@ -11,11 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Marker for null fields, so that a null is never confused with the empty token.
+NULL_MARK = "\\N"
+
+
 def _csv(df: DataFrame):
     return (df.write.option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .option("emptyValue", '""')
-            .option("quoteAll", False))
+            .option("nullValue", NULL_MARK))
 
 
 def sink_csv_single(df: DataFrame, path: str) -> None:
@@ -44,4 +48,4 @@ def read_csv_counts(spark, path: str, header: bool) -> DataFrame:
     """Read a count CSV back with its declared schema."""
     return (spark.read.schema("value string, count long").option("header", header)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("emptyValue", "").option("nullValue", None).csv(path))
+            .option("emptyValue", "").option("nullValue", NULL_MARK).csv(path))
