@@ -327,7 +327,7 @@ FROM f GROUP BY 1, 2
 """
 
 BIDS_DAILY_RANK_SQL = """
-WITH b AS (SELECT bid_id, bidtime, price, upper(trim(supplier_id)) AS s, CAST(bidtime AS DATE) AS day
+WITH b AS (SELECT bid_id, bidtime, price, upper(trim(supplier_id)) AS s, CAST(timezone('UTC', bidtime) AS DATE) AS day
            FROM (SELECT DISTINCT ON (bid_id) * FROM bids) WHERE supplier_id IS NOT NULL)
 SELECT bid_id, s AS supplier_id, day,
        rank() OVER (PARTITION BY s, day ORDER BY price DESC NULLS LAST)::INTEGER AS price_rank,

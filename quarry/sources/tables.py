@@ -12,5 +12,10 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read ``<base_dir>/<name>.parquet``; filters and projections reach the scan."""
+    """Read ``<base_dir>/<name>.parquet``; filters and projections reach the scan.
+
+    Days, hours and windows of every job are defined in UTC, so the
+    session time zone is pinned to UTC here."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(table_path(base_dir, name))
