@@ -106,6 +106,7 @@ def test_exports_and_partitioned_table(spark, sf0001):
 
 def test_plans_push_filters_and_prune_columns(spark, sf001):
     from quarry.plans import relational, text
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     plan = text.scan_select_files(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(modified_at), GreaterThan(modified_at" in plan
     plan = relational.revenue_by_nation_year(spark, sf001)._jdf.queryExecution().executedPlan().toString()
