@@ -108,7 +108,9 @@ def test_plans_push_filters_and_prune_columns(spark, sf001):
     from quarry.plans import relational, text
     spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     plan = text.scan_select_files(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(modified_at), GreaterThan(modified_at" in plan
+    import re
+    pushed = re.search(r"PushedFilters: \[([^\]]*)\]", plan).group(1)
+    assert "GreaterThan(modified_at" in pushed and "StringEndsWith(file_path" in pushed
     plan = relational.revenue_by_nation_year(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<l_orderkey:bigint,l_extendedprice:double,l_discount:double>" in plan
     agg = wc.word_count(spark.read.parquet(sf001 + "/text_lines.parquet"), "whitespace")
