@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ASCII whitespace as a Java regular-expression class.
+# The six ASCII whitespace characters, and the same set as a Java regex class.
+ASCII_WS_CHARS = " \t\n\x0b\f\r"
 ASCII_WS = "[ \\t\\n\\x0B\\f\\r]"
 # A word under the lower-case word rule: ASCII letters, digits, underscore.
 WORD_CHARS = "[a-z0-9_]+"
@@ -27,9 +28,12 @@ def _empty() -> Column:
     return F.array().cast("array<string>")
 
 
-def java_split(col: Column, sep_regex: str) -> Column:
-    """Tokens of ``col`` split on ``sep_regex`` with JVM ``String.split`` rules."""
-    stripped = F.regexp_replace(col, f"(?:{sep_regex})+\\z", "")
+def java_split(col: Column, trim_chars: str, sep_regex: str) -> Column:
+    """Tokens of ``col`` split on ``sep_regex`` with JVM ``String.split``
+    rules.  Trailing separators (any of ``trim_chars``) are removed with
+    ``rtrim``, which is linear in the line length; only the split itself
+    uses a regular expression."""
+    stripped = F.rtrim(col, F.lit(trim_chars))
     return (F.when(col.isNull(), _empty())
             .when(col == "", F.array(F.lit("")))
             .when(stripped == "", _empty())
@@ -38,17 +42,17 @@ def java_split(col: Column, sep_regex: str) -> Column:
 
 def tokens_space(col: Column) -> Column:
     """Split on each single U+0020; case, tabs and punctuation are kept."""
-    return java_split(col, " ")
+    return java_split(col, " ", " ")
 
 
 def tokens_whitespace(col: Column) -> Column:
     """Split on runs of ASCII whitespace; case kept."""
-    return java_split(col, ASCII_WS + "+")
+    return java_split(col, ASCII_WS_CHARS, ASCII_WS + "+")
 
 
 def tokens_lower_whitespace(col: Column) -> Column:
     """Lower-case (full Unicode mapping), then split on runs of ASCII whitespace."""
-    return java_split(F.lower(col), ASCII_WS + "+")
+    return java_split(F.lower(col), ASCII_WS_CHARS, ASCII_WS + "+")
 
 
 def tokens_nonword(col: Column) -> Column:

@@ -85,3 +85,12 @@ def test_validate_compare_agreement(spark, sf0001):
     assert len(agree) == 6
     for r in agree:
         assert 0 <= r["jaccard"] <= 1 and r["shared"] <= min(r["words_a"], r["words_b"])
+
+
+def test_long_separator_runs_stay_linear(spark):
+    # Runs of thousands of blanks inside and at the end of a line.
+    line = "a" + " \t" * 5000 + "b" + " " * 5000
+    df = spark.createDataFrame([(line,)], "value string")
+    got = df.select(tokens(F.col("value"), "whitespace").alias("w"), tokens(F.col("value"), "space").alias("s")).first()
+    assert list(got["w"]) == ["a", "b"]
+    assert len(got["s"]) == 1 + 5000 and got["s"][-1] == "b"
