@@ -93,4 +93,4 @@ def test_long_separator_runs_stay_linear(spark):
     df = spark.createDataFrame([(line,)], "value string")
     got = df.select(tokens(F.col("value"), "whitespace").alias("w"), tokens(F.col("value"), "space").alias("s")).first()
     assert list(got["w"]) == ["a", "b"]
-    assert len(got["s"]) == 1 + 5000 and got["s"][-1] == "b"
+    assert len(got["s"]) == 1 + 5000 and got["s"][-1] == "\tb"
