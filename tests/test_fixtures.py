@@ -121,9 +121,9 @@ def test_skip_pattern_example(spark):
              "rule_id long, kind string, pattern string, case_sensitive boolean, active_from timestamp, "
              "active_to timestamp")
     d = table_dir(spark, {"text_lines": lines, "word_rules": rules})
-    counts, ignored, obs = text.word_count_skip_job(
+    counts, ignored, counters = text.word_count_skip_job(
         spark, spark.read.parquet(d + "/text_lines.parquet"), spark.read.parquet(d + "/word_rules.parquet"))
     got = dict(counts.collect())
     assert got == {"bye": 1, "goodbye": 1, "hadoop": 2, "hello": 2, "world": 2}
     assert ignored == ["(unclosed"]
-    assert obs.get["tokens"] == 8
+    assert counters.first()["tokens"] == 8
