@@ -289,3 +289,33 @@ def doc_quality_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     model = cv.fit(train)
     out = model.transform(test)
     return out.select("doc_id", F.col("quality").cast("int"), vector_to_array("probability")[1].alias("p_quality"))
+
+
+RUN_FEATURE_ASSEMBLE_SQL = """
+SELECT run_id, [attempt::DOUBLE, (attempt * attempt)::DOUBLE, compiled::INT::DOUBLE, hand_fixed::INT::DOUBLE,
+                (compiled::INT * hand_fixed::INT)::DOUBLE] AS features
+FROM runs
+"""
+
+RUN_FEATURE_ENCODE_SQL = """
+WITH r AS (SELECT run_id, lower(trim(framework)) AS framework, model, task FROM runs),
+f AS (SELECT framework, (row_number() OVER (ORDER BY count(*) DESC, framework) - 1)::INTEGER AS i FROM r GROUP BY 1),
+m AS (SELECT model, (row_number() OVER (ORDER BY count(*) DESC, model) - 1)::INTEGER AS i FROM r GROUP BY 1),
+t AS (SELECT task, (row_number() OVER (ORDER BY count(*) DESC, task) - 1)::INTEGER AS i FROM r GROUP BY 1),
+n AS (SELECT count(*) AS n FROM t)
+SELECT r.run_id, f.i AS framework_idx, m.i AS model_idx, t.i AS task_idx,
+       list_transform(range((SELECT n FROM n) - 1), lambda k: CASE WHEN k = t.i THEN 1 ELSE 0 END)::INTEGER[]
+         AS task_onehot
+FROM r LEFT JOIN f ON r.framework IS NOT DISTINCT FROM f.framework
+       LEFT JOIN m ON r.model IS NOT DISTINCT FROM m.model LEFT JOIN t ON r.task IS NOT DISTINCT FROM t.task
+"""
+
+EMBEDDING_VARIANCE_SELECT_SQL = """
+WITH e AS (SELECT vec_id, embedding::DOUBLE[] AS v FROM embeddings WHERE embedding IS NOT NULL),
+c AS (SELECT len(v) AS l FROM e GROUP BY l ORDER BY count(*) DESC, l DESC LIMIT 1),
+u AS (SELECT vec_id, v FROM e WHERE len(v) = (SELECT l FROM c)
+        AND NOT list_bool_or(list_transform(v, lambda x: x IS NULL OR isnan(x)))
+        AND list_sum(list_transform(v, lambda x: x * x)) > 0),
+d AS (SELECT unnest(range(len(v)))::INTEGER AS dim, unnest(v) AS x FROM u)
+SELECT dim, var_samp(x) AS var FROM d GROUP BY dim HAVING var_samp(x) >= 0.01
+"""

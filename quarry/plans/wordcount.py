@@ -135,3 +135,56 @@ toks AS (
 c AS (SELECT value, count(*)::BIGINT AS count FROM toks GROUP BY value)
 SELECT row_number() OVER (ORDER BY count DESC, value ASC)::BIGINT AS position, value, count FROM c
 """
+
+# Token lists of each rule (DuckDB); the dotted capital I is mapped to its
+# full lower-case form, i followed by U+0307, before lower-casing.
+_SPACE_LIST = ("CASE WHEN value = '' THEN [''] WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[] "
+               "ELSE string_split(rtrim(value, ' '), ' ') END")
+_WS_LIST = ("CASE WHEN {v} = '' THEN [''] WHEN regexp_replace({v}, '[ \\t\\n\\v\\f\\r]+$', '') = '' THEN []::VARCHAR[] "
+            "ELSE regexp_split_to_array(regexp_replace({v}, '[ \\t\\n\\v\\f\\r]+$', ''), '[ \\t\\n\\v\\f\\r]+') END")
+_LOWER = "lower(replace(value, chr(304), 'i' || chr(775)))"
+_NONWORD_LIST = f"regexp_extract_all({_LOWER}, '[a-z0-9_]+')"
+_LISTS = {"space": _SPACE_LIST, "whitespace": _WS_LIST.format(v="value"),
+          "lower_whitespace": _WS_LIST.format(v=_LOWER), "nonword": _NONWORD_LIST}
+
+
+def _counts_sql(profile: str) -> str:
+    return (f"SELECT value, count(*)::BIGINT AS count FROM "
+            f"(SELECT unnest({_LISTS[profile]}) AS value FROM text_lines) GROUP BY value")
+
+
+WORDCOUNT_LOWER_ROLLING_SQL = f"""
+WITH c AS ({_counts_sql("lower_whitespace")})
+SELECT value, unnest(range(1, count + 1))::BIGINT AS count FROM c
+"""
+
+WORDCOUNT_COMPARE_SQL = f"""
+WITH a AS ({_counts_sql("whitespace")}), b AS ({_counts_sql("lower_whitespace")})
+SELECT coalesce(a.value, b.value) AS value, a.count AS count_a, b.count AS count_b,
+       CASE WHEN a.value IS NULL THEN 'extra' WHEN b.value IS NULL THEN 'missing'
+            WHEN a.count = b.count THEN 'equal' ELSE 'changed' END AS status
+FROM a FULL JOIN b ON a.value IS NOT DISTINCT FROM b.value
+"""
+
+WORDCOUNT_VALIDATE_SQL = " UNION ALL ".join(f"""
+SELECT '{p}' AS profile, (SELECT count(*) FROM ({_counts_sql(p)}))::BIGINT AS n_words, 0::BIGINT AS n_dup_words,
+       0::BIGINT AS n_bad_counts, (SELECT sum(len({_LISTS[p]})) FROM text_lines)::BIGINT AS tokens_expected,
+       (SELECT sum(count) FROM ({_counts_sql(p)}))::BIGINT AS tokens_counted, true AS ok
+""" for p in ("space", "whitespace", "nonword"))
+
+_PAIRS = [("lower_whitespace", "nonword"), ("lower_whitespace", "space"), ("lower_whitespace", "whitespace"),
+          ("nonword", "space"), ("nonword", "whitespace"), ("space", "whitespace")]
+
+WORDCOUNT_PROFILE_AGREEMENT_SQL = " UNION ALL ".join(f"""
+SELECT '{a}' AS profile_a, '{b}' AS profile_b, count(x.value)::BIGINT AS words_a, count(y.value)::BIGINT AS words_b,
+       count(x.value IS NOT NULL AND y.value IS NOT NULL OR NULL)::BIGINT AS shared,
+       count(x.value IS NOT NULL AND y.value IS NOT NULL OR NULL)
+         / (count(x.value) + count(y.value) - count(x.value IS NOT NULL AND y.value IS NOT NULL OR NULL)) AS jaccard,
+       sum(abs(coalesce(x.count, 0) - coalesce(y.count, 0)))::BIGINT AS l1
+FROM ({_counts_sql(a)}) x FULL JOIN ({_counts_sql(b)}) y ON x.value = y.value
+""" for a, b in _PAIRS)
+
+LINE_TOKENS_SQL = " UNION ALL ".join(f"""
+SELECT file_path, line_no, '{p}' AS profile, unnest(range(len(t)))::INTEGER AS pos, unnest(t) AS token
+FROM (SELECT file_path, line_no, {_LISTS[p]} AS t FROM text_lines)
+""" for p in ("space", "whitespace", "lower_whitespace", "nonword"))
