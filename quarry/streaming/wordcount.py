@@ -97,24 +97,87 @@ def latest_counts(spark: SparkSession, state_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(state_dir, names[-1]))
 
 
-def _merge_counts(state_dir: str, batch_counts_fn):
+def _prior_version(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame:
+    """The count table as it stood before ``batch_id`` (empty at first)."""
+    names = sorted(n for n in files.list_names(spark, state_dir) if n.startswith("v="))
+    names = [n for n in names if n < os.path.basename(_merge_versions(state_dir, batch_id))]
+    if not names:
+        return spark.createDataFrame([], "value string, count long")
+    return spark.read.parquet(os.path.join(state_dir, names[-1]))
+
+
+def _merge_counts(state_dir: str, batch_counts_fn, emit=None):
+    """foreachBatch body: merge one batch's counts into the next version of
+    the count table; ``emit(batch_counts_with_prior, batch_id)`` may write
+    per-batch output first.  Versions are published by rename, and a
+    replayed batch id finds its version already there."""
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         final = _merge_versions(state_dir, batch_id)
         if files.exists(spark, final):
             return
-        names = sorted(n for n in files.list_names(spark, state_dir) if n.startswith("v="))
-        names = [n for n in names if n < os.path.basename(final)]
-        prior = spark.read.parquet(os.path.join(state_dir, names[-1])) if names else \
-            spark.createDataFrame([], "value string, count long")
-        merged = prior.unionByName(batch_counts_fn(batch)).groupBy("value").agg(
-            F.sum("count").cast("long").alias("count"))
+        prior = _prior_version(spark, state_dir, batch_id)
+        counts = batch_counts_fn(batch)
+        if emit is not None:
+            with_prior = counts.join(prior.withColumnRenamed("count", "prior"), "value", "left") \
+                .withColumn("prior", F.coalesce("prior", F.lit(0)))
+            emit(with_prior, batch_id)
+        merged = prior.unionByName(counts).groupBy("value").agg(F.sum("count").cast("long").alias("count"))
         tmp = os.path.join(state_dir, f"_tmp-{batch_id}-{uuid.uuid4().hex[:8]}")
         merged.write.parquet(tmp)
         files.rename(spark, tmp, final)
     return merge
 
 
+def rolling_word_count(lines: DataFrame, out_dir: str, state_dir: str, checkpoint: str,
+                       profile: str = "lower_whitespace", available_now: bool = True):
+    """Running count per word across the whole stream; every occurrence
+    appends one ``word,count`` line (CSV quoting) to ``out_dir``.
+
+    A word seen ``p`` times before a batch and ``n`` times in it emits the
+    counts p+1 .. p+n, expanded in bounded chunks so a frequent word is
+    written by many tasks."""
+    from quarry.operators.wordcount import EXPAND_CHUNK
+
+    def batch_counts(batch: DataFrame) -> DataFrame:
+        return (batch.select(F.explode(tokens(F.col("value"), profile)).alias("value"))
+                .groupBy("value").agg(F.count(F.lit(1)).cast("long").alias("count")))
+
+    def emit(with_prior: DataFrame, batch_id: int) -> None:
+        spark = with_prior.sparkSession
+        final = os.path.join(out_dir, f"batch={batch_id:010d}")
+        if files.exists(spark, final):
+            return
+        n, p = F.col("count"), F.col("prior")
+        chunks = with_prior.select(
+            "value", n, p, F.explode(F.sequence(F.lit(0).cast("long"),
+                                                F.floor((n - 1) / EXPAND_CHUNK).cast("long"))).alias("_c"))
+        chunks = chunks.repartition(F.col("value"), F.col("_c"))
+        lo = p + F.col("_c") * EXPAND_CHUNK + 1
+        hi = p + F.least(n, (F.col("_c") + 1) * EXPAND_CHUNK)
+        updates = chunks.select("value", F.explode(F.sequence(lo, hi)).alias("count"))
+        tmp = os.path.join(out_dir, f"_tmp-{batch_id}-{uuid.uuid4().hex[:8]}")
+        (updates.write.option("emptyValue", '""').option("nullValue", NULL_MARK)
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(tmp))
+        files.rename(spark, tmp, final)
+
+    w = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        _merge_counts(state_dir, batch_counts, emit))
+    if available_now:
+        w = w.trigger(availableNow=True)
+    return w.start()
+
+
+def read_updates(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every update line written by ``rolling_word_count`` (published batches only)."""
+    names = [n for n in files.list_names(spark, out_dir) if n.startswith("batch=")]
+    if not names:
+        return spark.createDataFrame([], "value string, count long")
+    return (spark.read.schema("value string, count long").option("emptyValue", "").option("nullValue", NULL_MARK)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .csv([os.path.join(out_dir, n) for n in names]))
+
+
 def blocked_word_count(lines: DataFrame, rules_path: str, state_dir: str, checkpoint: str,
                        available_now: bool = True):
     """Word count that withholds words on the block list active when each

@@ -116,3 +116,67 @@ def test_plans_push_filters_and_prune_columns(spark, sf001):
     agg = wc.word_count(spark.read.parquet(sf001 + "/text_lines.parquet"), "whitespace")
     plan = agg._jdf.queryExecution().executedPlan().toString()
     assert plan.count("HashAggregate") >= 2
+
+
+def test_rolling_stream_emits_every_update_once(spark):
+    root = tempfile.mkdtemp(prefix="quarry-roll-")
+    inp, out, state, ckpt = (os.path.join(root, x) for x in ("in", "out", "state", "ckpt"))
+    os.makedirs(inp)
+    now = time.time()
+    _offer(inp, "1.txt", ["A b a"], now - 10)
+    sw.rolling_word_count(sw.stream_scan_text(spark, inp), out, state, ckpt).awaitTermination()
+    first = sorted(tuple(r) for r in sw.read_updates(spark, out).collect())
+    assert first == [("a", 1), ("a", 2), ("b", 1)]
+    _offer(inp, "2.txt", ["b a"], now - 5)
+    sw.rolling_word_count(sw.stream_scan_text(spark, inp), out, state, ckpt).awaitTermination()
+    sw.rolling_word_count(sw.stream_scan_text(spark, inp), out, state, ckpt).awaitTermination()
+    allu = sorted(tuple(r) for r in sw.read_updates(spark, out).collect())
+    assert allu == [("a", 1), ("a", 2), ("a", 3), ("b", 1), ("b", 2)]
+    assert dict(sw.latest_counts(spark, state).collect()) == {"a": 3, "b": 2}
+
+
+def test_watermark_stream_matches_arrival_batches(spark):
+    from quarry.plans import arrivals
+    from tests.helpers import table_dir
+    root = tempfile.mkdtemp(prefix="quarry-wm-")
+    inp, ckpt = os.path.join(root, "in"), os.path.join(root, "ckpt")
+    t0 = datetime(2026, 3, 2, 10, 0, tzinfo=UTC)
+    from decimal import Decimal
+    # invented bids in three arrival hours; the third hour brings one bid
+    # 50 minutes behind the watermark (dropped) and one 20 minutes behind (kept)
+    hours = [
+        [(1, t0 + timedelta(minutes=1), "1.00"), (2, t0 + timedelta(minutes=12), "2.00"),
+         (3, t0 + timedelta(minutes=55), "3.00")],
+        [(4, t0 + timedelta(minutes=70), "4.00"), (5, t0 + timedelta(minutes=90), "5.00")],
+        [(6, t0 + timedelta(minutes=9), "6.00"), (7, t0 + timedelta(minutes=71), "7.00"),
+         (8, t0 + timedelta(minutes=125), "8.00")],
+    ]
+    all_rows = []
+    now = time.time()
+    for h, batch in enumerate(hours):
+        arrived = t0 + timedelta(hours=h + 1, minutes=30)
+        rows = [(i, bt, Decimal(p), "1", "S-1", arrived) for i, bt, p in batch]
+        all_rows += rows
+        d = os.path.join(inp, f"h{h}")
+        spark.createDataFrame(rows, sb.BIDS_SCHEMA).coalesce(1).write.parquet(d)
+        for f in os.listdir(d):
+            os.utime(os.path.join(d, f), (now - 100 + h, now - 100 + h))
+    # a closing event far ahead moves the watermark past every window
+    sentinel = [(0, t0 + timedelta(days=2), None, "1", "S-1", t0 + timedelta(hours=5))]
+    d = os.path.join(inp, "h9")
+    spark.createDataFrame(sentinel, sb.BIDS_SCHEMA).coalesce(1).write.parquet(d)
+    for f in os.listdir(d):
+        os.utime(os.path.join(d, f), (now - 50, now - 50))
+    totals = sb.watermark_window_totals(sb.stream_bids(spark, inp + "/*"))
+    q = (totals.writeStream.outputMode("append").format("memory").queryName("wm_totals")
+         .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = sorted((r["window_start"], r["n_bids"], r["sum_price"]) for r in spark.table("wm_totals").collect()
+                 if r["window_start"] < (t0 + timedelta(days=1)).replace(tzinfo=None))
+    base = table_dir(spark, {"bids": (all_rows, sb.BIDS_SCHEMA)})
+    want = sorted((r["window_start"], r["n_bids"], r["sum_price"])
+                  for r in arrivals.bids_watermark_agg(spark, base).collect())
+    assert got == want
+    # bid 6 (10:09) came after the watermark had reached 11:00 and is dropped
+    first = [w for w in want if w[0] == t0.replace(tzinfo=None)]
+    assert first and first[0][1] == 1
