@@ -151,16 +151,26 @@ def bids_trailing_hour(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def bids_daily_rank(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Price ranks of each supplier's bids within a day, and the previous bid's price."""
-    b = with_supplier(bids_unique(spark, base_dir)).withColumn("day", F.to_date("bidtime"))
-    by_price = Window.partitionBy("supplier_id", "day").orderBy(F.col("price").desc_nulls_last())
-    by_row = Window.partitionBy("supplier_id", "day").orderBy(F.col("price").desc_nulls_last(), F.col("bid_id"))
-    by_time = Window.partitionBy("supplier_id", "day").orderBy("bidtime", "bid_id")
-    return b.select("bid_id", "supplier_id", "day",
-                    F.rank().over(by_price).cast("int").alias("price_rank"),
-                    F.dense_rank().over(by_price).cast("int").alias("dense"),
-                    F.row_number().over(by_row).cast("int").alias("row_no"),
-                    F.lag("price").over(by_time).alias("prev_price"))
+    """Price ranks of each supplier's bids within a day, and the previous bid's price.
+
+    A (supplier, day) group may be very large, so nothing sorts a whole
+    group in one task: ranks come from per-price counts and their running
+    sums, row numbers from positions in a range-partitioned order, and the
+    previous price from the neighbour scan."""
+    b = with_supplier(bids_unique(spark, base_dir)).withColumn("day", F.to_date("bidtime")) \
+        .select("bid_id", "supplier_id", "day", "price", "bidtime")
+    keys = ["supplier_id", "day"]
+    by_price = [F.col("price").desc_nulls_last()]
+    per_price = b.groupBy(*keys, "price").agg(F.count(F.lit(1)).alias("c_"))
+    ranks = seq.running_aggregates(per_price, keys, by_price, {"cum_": "c_"}, count_out="dense")
+    ranks = ranks.select(*keys, "price", (F.col("cum_") - F.col("c_") + 1).cast("int").alias("price_rank"),
+                         F.col("dense").cast("int"))
+    rows = seq.position_in_key(b.select("bid_id", *keys, "price"), keys, by_price + [F.col("bid_id")], out="row_no")
+    prev = seq.neighbours(b.select("bid_id", *keys, "bidtime", "price"), keys, [F.col("bidtime"), F.col("bid_id")],
+                          ["price"])
+    out = seq.join_null_safe(rows, ranks, keys + ["price"]).join(prev.select("bid_id", "prev_price"), "bid_id")
+    return out.select("bid_id", "supplier_id", "day", "price_rank", "dense",
+                      (F.col("row_no") + 1).cast("int").alias("row_no"), "prev_price")
 
 
 def supplier_price_median(spark: SparkSession, base_dir: str) -> DataFrame:
