@@ -112,3 +112,24 @@ def position_in_key(df: DataFrame, keys: list[str], order: list[Column], out: st
     """0-based position of every row within its key in ``order``."""
     res = running_aggregates(df, keys, order, {}, count_out=out, num_partitions=num_partitions)
     return res.withColumn(out, F.col(out) - 1)
+
+
+def carry_forward(df: DataFrame, keys: list[str], order: list[Column], col: str, out: str,
+                  num_partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the last non-null ``col`` at or before each row of the
+    same key in ``order`` (plain ascending columns).
+
+    Each range segment carries values forward locally; a row that has no
+    value in its own segment takes the last value of the key's earlier
+    segments, from a table of one row per (partition, key)."""
+    r = _ranged(df, keys, order, num_partitions)
+    seg = ["_pid"] + keys
+    w = Window.partitionBy(*seg).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = r.withColumn("_loc", F.last(col, ignorenulls=True).over(w))
+    last_key = F.when(F.col(col).isNotNull(), F.struct(*order))
+    segments = r.groupBy(*seg).agg(F.max_by(col, last_key).alias("_seg_last"))
+    prior = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    segments = segments.select(*seg, F.last("_seg_last", ignorenulls=True).over(prior).alias("_before"))
+    joined = join_null_safe(local, segments, seg)
+    joined = joined.withColumn(out, F.coalesce(F.col("_loc"), F.col("_before")))
+    return joined.drop(*[c for c in joined.columns if c.startswith("_")])

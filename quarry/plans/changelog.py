@@ -4,10 +4,11 @@ and the as-of enrichment of bids."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import changelog as cl
+from quarry.operators import sequence as seq
 from quarry.plans.bids import bids_unique
 from quarry.sources.tables import read_table
 
@@ -54,6 +55,8 @@ def bids_price_asof(spark: SparkSession, base_dir: str) -> DataFrame:
     Bids and versions are unioned per product and scanned in time order:
     the candidate is the latest version started at or before the bid (ties
     to the larger lsn), and it is kept when the bid falls before its end.
+    The scan is range-partitioned, so a product with very many bids or
+    versions is carried forward by many tasks.
     """
     b = bids_unique(spark, base_dir).select(
         "bid_id", "item", "bidtime", F.expr("try_cast(item AS BIGINT)").alias("pid"))
@@ -64,9 +67,8 @@ def bids_price_asof(spark: SparkSession, base_dir: str) -> DataFrame:
                         F.lit(None).cast("long").alias("bid_id"))
     bid_rows = num.select("pid", F.col("bidtime").alias("t"), F.lit(1).alias("kind"),
                           F.lit(None).cast(ver_rows.schema["ver"].dataType).alias("ver"), "bid_id")
-    w = (Window.partitionBy("pid").orderBy("t", "kind", F.col("ver.lsn"))
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    scanned = ver_rows.unionByName(bid_rows).withColumn("cand", F.last("ver", ignorenulls=True).over(w))
+    both = ver_rows.unionByName(bid_rows).withColumn("lsn_", F.col("ver.lsn"))
+    scanned = seq.carry_forward(both, ["pid"], [F.col("t"), F.col("kind"), F.col("lsn_")], "ver", "cand")
     hits = scanned.where(F.col("kind") == 1).select(
         "bid_id", F.when(F.col("cand.valid_to").isNull() | (F.col("t") < F.col("cand.valid_to")),
                          F.col("cand")).alias("c"))
