@@ -180,3 +180,38 @@ def test_watermark_stream_matches_arrival_batches(spark):
     # bid 6 (10:09) came after the watermark had reached 11:00 and is dropped
     first = [w for w in want if w[0] == t0.replace(tzinfo=None)]
     assert first and first[0][1] == 1
+
+
+def test_keyed_state_stream_matches_batch_semantics(spark):
+    from decimal import Decimal
+
+    from quarry.plans import arrivals
+    from quarry.streaming import keyed_state as ks
+    from tests.helpers import table_dir
+    root = tempfile.mkdtemp(prefix="quarry-state-")
+    inp, ckpt = os.path.join(root, "in"), os.path.join(root, "ckpt")
+    t0 = datetime(2026, 3, 3, 8, 0, tzinfo=UTC)
+    # invented bids of two suppliers, offered in event-time order in three files
+    mins = {"S-1": [0, 20, 50, 200, 230, 400], " s-2": [5, 70, 140, 141, 300]}
+    rows = []
+    i = 0
+    for s, ms in mins.items():
+        for m in ms:
+            i += 1
+            rows.append((i, t0 + timedelta(minutes=m), Decimal("1.00"), "1", s, t0 + timedelta(minutes=m, seconds=1)))
+    rows.sort(key=lambda r: r[1])
+    now = time.time()
+    for k, part in enumerate([rows[:4], rows[4:8], rows[8:]]):
+        d = os.path.join(inp, f"p{k}")
+        spark.createDataFrame(part, sb.BIDS_SCHEMA).coalesce(1).write.parquet(d)
+        for f in os.listdir(d):
+            os.utime(os.path.join(d, f), (now - 100 + k, now - 100 + k))
+    act = ks.supplier_activity(sb.stream_bids(spark, inp + "/*"))
+    q = (act.writeStream.outputMode("append").format("memory").queryName("activity")
+         .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.table("activity")
+    base = table_dir(spark, {"bids": (rows, sb.BIDS_SCHEMA)})
+    assert sorted(ks.as_counts(got).collect()) == sorted(arrivals.supplier_state_ttl(spark, base).collect())
+    assert sorted(tuple(r) for r in ks.as_periods(got).collect()) == \
+        sorted(tuple(r) for r in arrivals.supplier_inactivity(spark, base).collect())
