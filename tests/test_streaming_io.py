@@ -215,3 +215,40 @@ def test_keyed_state_stream_matches_batch_semantics(spark):
     assert sorted(ks.as_counts(got).collect()) == sorted(arrivals.supplier_state_ttl(spark, base).collect())
     assert sorted(tuple(r) for r in ks.as_periods(got).collect()) == \
         sorted(tuple(r) for r in arrivals.supplier_inactivity(spark, base).collect())
+
+
+def test_stream_stream_outer_join_matches_batch_join(spark):
+    from quarry.plans import arrivals
+    from quarry.streaming import joins
+    from tests.helpers import table_dir
+    root = tempfile.mkdtemp(prefix="quarry-join-")
+    t0 = datetime(2026, 3, 4, 9, 0, tzinfo=UTC)
+
+    def run(i, m):
+        return (i, "spark", "m", "wordcount", 1, t0 + timedelta(minutes=m), None, True, False, None, None, "u", "in",
+                None)
+    # invented runs and console lines: run 3 has no line within its hour, run 2 a repeated line
+    runs = [run(1, 0), run(2, 10), run(3, 30), run(4, 200)]
+    logs = [(1, 1, t0 + timedelta(minutes=1), "stdout", "x"), (1, 2, t0 + timedelta(minutes=59), "stdout", "y"),
+            (2, 1, t0 + timedelta(minutes=15), "stderr", "z"), (2, 1, t0 + timedelta(minutes=15), "stderr", "z"),
+            (3, 1, t0 + timedelta(minutes=95), "stdout", "late"), (4, 1, t0 + timedelta(minutes=205), "stdout", "w")]
+    closing_run = [run(99, 60 * 24 * 3)]
+    closing_log = [(99, 1, t0 + timedelta(days=3, minutes=1), "stdout", "end")]
+    now = time.time()
+    for name, parts, schema in (("runs", [runs[:2], runs[2:], closing_run], joins.RUNS_SCHEMA),
+                                ("logs", [logs[:3], logs[3:], closing_log], joins.LOGS_SCHEMA)):
+        for k, part in enumerate(parts):
+            d = os.path.join(root, name, f"p{k}")
+            spark.createDataFrame(part, schema).coalesce(1).write.parquet(d)
+            for f in os.listdir(d):
+                os.utime(os.path.join(d, f), (now - 100 + k, now - 100 + k))
+    j = joins.runs_with_log_lines(joins.stream_table(spark, os.path.join(root, "runs", "*"), joins.RUNS_SCHEMA),
+                                  joins.stream_table(spark, os.path.join(root, "logs", "*"), joins.LOGS_SCHEMA))
+    q = (j.writeStream.outputMode("append").format("memory").queryName("run_logs")
+         .option("checkpointLocation", os.path.join(root, "ckpt")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = sorted(tuple(r) for r in spark.table("run_logs").where("run_id <> 99").collect())
+    base = table_dir(spark, {"runs": (runs, joins.RUNS_SCHEMA), "build_logs": (logs, joins.LOGS_SCHEMA)})
+    want = sorted(tuple(r) for r in arrivals.run_log_stream_join(spark, base).collect())
+    assert got == want
+    assert (3, None, "spark", None, None) in got
