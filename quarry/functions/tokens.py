@@ -1,6 +1,6 @@
 """Token rules for word counting, written as Spark column expressions.
 
-The rules reproduce the JVM ``String.split`` contract rather than Spark's
+The rules reproduce the JVM ``String.split`` behaviour rather than Spark's
 ``split``: an empty line yields one empty token, trailing separators are
 dropped first, a line made only of separators yields no token, and leading
 separators yield a leading empty token.
