@@ -133,3 +133,17 @@ def carry_forward(df: DataFrame, keys: list[str], order: list[Column], col: str,
     joined = join_null_safe(local, segments, seg)
     joined = joined.withColumn(out, F.coalesce(F.col("_loc"), F.col("_before")))
     return joined.drop(*[c for c in joined.columns if c.startswith("_")])
+
+
+def gap_sessions(df: DataFrame, keys: list[str], ts: str, tiebreak: str, gap_us: int,
+                 num_partitions: int | None = None) -> DataFrame:
+    """Add ``session``: a per-key session number that starts at the first
+    row and whenever a row comes more than ``gap_us`` after the previous one
+    (exactly ``gap_us`` stays in the session).  Both passes are
+    range-partitioned, so a key with very many rows is split."""
+    order = [F.col(ts), F.col(tiebreak)]
+    n = neighbours(df, keys, order, [ts], num_partitions)
+    gap = F.unix_micros(F.col(ts)) - F.unix_micros(F.col(f"prev_{ts}"))
+    n = n.withColumn("opens_", F.when(F.col(f"prev_{ts}").isNull() | (gap > gap_us), 1).otherwise(0))
+    out = running_aggregates(n, keys, order, {"session": "opens_"}, count_out=None, num_partitions=num_partitions)
+    return out.drop("opens_", f"prev_{ts}", f"next_{ts}")

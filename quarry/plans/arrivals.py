@@ -85,7 +85,7 @@ def supplier_inactivity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per supplier, active periods whose one-hour inactivity timer fired."""
     b = _supplier_bids(spark, base_dir)
     last = b.select(F.max("bidtime")).scalar()
-    s = b.groupBy("supplier_id", F.session_window("bidtime", "1 hour").alias("s")).agg(
+    s = seq.gap_sessions(b, ["supplier_id"], "bidtime", "bid_id", HOUR).groupBy("supplier_id", "session").agg(
         F.min("bidtime").alias("first_bidtime"), F.max("bidtime").alias("last_bidtime"),
         F.count(F.lit(1)).alias("n_bids"))
     s = s.withColumn("fired_at", F.col("last_bidtime") + F.expr("INTERVAL 1 HOUR"))

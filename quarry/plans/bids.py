@@ -67,11 +67,14 @@ def bids_cumulate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def supplier_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sessions per supplier closing after more than thirty minutes without a bid."""
-    b = with_supplier(bids_unique(spark, base_dir))
-    g = b.groupBy("supplier_id", F.session_window("bidtime", "30 minutes").alias("s")).agg(
+    b = with_supplier(bids_unique(spark, base_dir)).select("supplier_id", "bid_id", "bidtime", "price")
+    s = seq.gap_sessions(b, ["supplier_id"], "bidtime", "bid_id", 30 * MIN)
+    g = s.groupBy("supplier_id", "session").agg(
+        F.min("bidtime").alias("session_start"), F.max("bidtime").alias("_last"),
         F.count(F.lit(1)).alias("n_bids"), F.sum("price").alias("sum_price"))
-    return g.select("supplier_id", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
-                    "n_bids", F.col("sum_price").cast("decimal(20,2)"))
+    return g.select("supplier_id", "session_start",
+                    (F.col("_last") + F.expr("INTERVAL 30 MINUTES")).alias("session_end"), "n_bids",
+                    F.col("sum_price").cast("decimal(20,2)"))
 
 
 def _supplier_windows(spark, base_dir, size: str) -> DataFrame:
