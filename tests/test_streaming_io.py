@@ -252,3 +252,43 @@ def test_stream_stream_outer_join_matches_batch_join(spark):
     want = sorted(tuple(r) for r in arrivals.run_log_stream_join(spark, base).collect())
     assert got == want
     assert (3, None, "spark", None, None) in got
+
+
+def test_late_router_matches_batch_routing(spark):
+    from decimal import Decimal
+
+    from quarry.plans import arrivals
+    from quarry.streaming import routing
+    from tests.helpers import table_dir
+    root = tempfile.mkdtemp(prefix="quarry-route-")
+    inp, out, ckpt = (os.path.join(root, x) for x in ("in", "out", "ckpt"))
+    t0 = datetime(2026, 3, 5, 12, 0, tzinfo=UTC)
+    # invented bids in three arrival hours; hour 3 brings one bid late but
+    # within the allowed hour, one far too late, and one without a price
+    hours = [[(1, 5, "2.00"), (2, 50, "3.00")],
+             [(3, 95, "4.00"), (4, 40, "5.00"), (5, 130, None)],
+             [(6, 100, "6.00"), (7, 2, "7.00"), (8, 150, "8.00"), (9, 150, "8.00")]]
+    rows = []
+    now = time.time()
+    for h, part in enumerate(hours):
+        arrived = t0 + timedelta(hours=h + 2, minutes=30)
+        prows = [(i, t0 + timedelta(minutes=m), None if p is None else Decimal(p), "1", "S-1", arrived)
+                 for i, m, p in part]
+        if h == 2:
+            prows.append(prows[0])  # a redelivery
+        rows += prows
+        d = os.path.join(inp, f"h{h}")
+        spark.createDataFrame(prows, sb.BIDS_SCHEMA).coalesce(1).write.parquet(d)
+        for f in os.listdir(d):
+            os.utime(os.path.join(d, f), (now - 100 + h, now - 100 + h))
+    routing.start_late_router(sb.stream_bids(spark, inp + "/*"), out, ckpt).awaitTermination()
+    got = {}
+    for name in routing.OUTPUTS:
+        for r in routing.read_output(spark, out, name).collect():
+            got[r["bid_id"]] = r["status"]
+    base = table_dir(spark, {"bids": (rows, sb.BIDS_SCHEMA)})
+    want = {r["bid_id"]: r["status"] for r in arrivals.bids_route_late(spark, base).collect()}
+    assert got == want
+    assert {"too_late", "late_accepted", "invalid", "on_time"} <= set(want.values())
+    acc = routing.accepted_window_totals(spark, out).count()
+    assert acc >= 1
