@@ -73,13 +73,17 @@ def nation_set_ops(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def orders_cube(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Counts and totals for all eight groupings of status, priority and year."""
-    o = _t(spark, base_dir, "orders").withColumn("year", F.year("o_orderdate"))
-    g = o.cube("o_orderstatus", "o_orderpriority", "year").agg(
-        F.grouping_id().alias("gid"), F.count(F.lit(1)).alias("n_orders"),
-        F.sum("o_totalprice").cast("double").alias("total"))
-    return g.select("o_orderstatus", "o_orderpriority", F.col("year").cast("int"),
-                    F.col("gid").cast("int"), "n_orders", "total")
+    """Counts and totals for all eight groupings of status, priority and year.
+
+    Written in Spark SQL; the orders DataFrame is passed to ``spark.sql`` as
+    a named argument, so no session-wide view is registered."""
+    o = _t(spark, base_dir, "orders")
+    return spark.sql("""
+        SELECT o_orderstatus, o_orderpriority, CAST(year AS INT) AS year, CAST(grouping_id() AS INT) AS gid,
+               count(*) AS n_orders, CAST(sum(o_totalprice) AS DOUBLE) AS total
+        FROM (SELECT o_orderstatus, o_orderpriority, year(o_orderdate) AS year, o_totalprice FROM {orders})
+        GROUP BY CUBE (o_orderstatus, o_orderpriority, year)
+    """, orders=o)
 
 
 def top_orders_per_customer(spark: SparkSession, base_dir: str) -> DataFrame:
