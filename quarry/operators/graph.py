@@ -220,9 +220,11 @@ def neighbourhood_similarity(pairs: DataFrame, min_shared: int = 2, min_jaccard:
     deg = und.groupBy(F.col("v").alias("w")).agg(F.count(F.lit(1)).alias("dw"))
     nd = und.join(deg, "w")
     vdeg = deg.select(F.col("w").alias("v"), F.col("dw").alias("dv"))
-    from pyspark.sql import Window
-    order = Window.partitionBy("v").orderBy("dw", "w")
-    nd = nd.join(vdeg, "v").withColumn("pos", F.row_number().over(order))
+    from quarry.operators.sequence import position_in_key
+    # Positions in each neighbour list come from a range-partitioned scan,
+    # so a hub's list is not sorted by one task.
+    nd = position_in_key(nd.join(vdeg, "v"), ["v"], [F.col("dw"), F.col("w")], out="pos0")
+    nd = nd.withColumn("pos", F.col("pos0") + 1)
     prefix_len = F.col("dv") - F.ceil(F.col("dv") * min_jaccard) + 1
     pref = nd.where(F.col("pos") <= prefix_len).select("v", "w")
     cand = pref.alias("x").join(pref.alias("y"), F.col("x.w") == F.col("y.w")) \
