@@ -12,6 +12,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import cut_lineage
+
 CHECKPOINT_EVERY = 5
 
 
@@ -36,38 +38,52 @@ def degrees(vertices: DataFrame, edges: DataFrame) -> DataFrame:
                             for c in ("out_degree", "in_degree", "degree")])
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Weak components labelled by their smallest vertex id (min-label propagation)."""
-    und = undirected(edges).checkpoint(eager=True)
-    labels = vertices.select("id", F.col("id").alias("label")).checkpoint(eager=True)
-    keeper = _Rounds()
-    for r in range(1, max_rounds + 1):
-        prop = und.join(labels, und.src == labels.id).groupBy(F.col("dst").alias("id")).agg(
-            F.min("label").alias("nl"))
-        new = labels.join(prop, "id", "left").select(
-            "id", F.least("label", F.coalesce("nl", F.col("label"))).alias("label"), (F.col("nl") < F.col("label"))
-            .alias("_ch"))
-        new = new.checkpoint(eager=True)
-        changed = new.where("_ch").count()
-        labels = new.select("id", "label")
-        if changed == 0:
-            sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-            return labels.join(sizes, "label").select("id", F.col("label").alias("component"), "size")
+def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """Weak components labelled by their smallest vertex id.
+
+    Alternates two rewrites of the edge set until it is a set of stars: each
+    vertex hands its larger neighbours, then its smaller ones, to the smallest
+    vertex it knows.  The rounds grow with the logarithm of the longest path."""
+    stars = component_stars(edges, max_rounds)
+    labels = vertices.select("id").join(stars, "id", "left").select(
+        "id", F.coalesce("root", F.col("id")).alias("label"))
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "label").select("id", F.col("label").alias("component"), "size")
+
+
+def component_stars(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """``(id, root)`` of every vertex that is not the smallest of its component."""
+    e = cut_lineage(edges.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")).distinct())
+    seen = None
+    for _ in range(max_rounds):
+        both = e.union(e.select("b", "a"))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        large = both.join(least, "a").where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b")) \
+            .distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(least, "a")
+        e = cut_lineage(small.where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+                        .union(least.select("a", F.col("m").alias("b"))).distinct())
+        now = e.select(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if now == seen:
+            return e.select(F.col("a").alias("id"), F.col("b").alias("root"))
+        seen = now
     raise RuntimeError(f"components did not converge within {max_rounds} rounds")
 
 
 def bfs_distances(vertices: DataFrame, edges: DataFrame, source, max_rounds: int = 10_000) -> DataFrame:
     """Least number of directed edges from ``source`` to every reachable vertex."""
     spark = vertices.sparkSession
-    e = edges.select("src", "dst").distinct().checkpoint(eager=True)
-    dist = vertices.where(F.col("id") == F.lit(source)).select("id", F.lit(0).alias("distance")).checkpoint(eager=True)
+    e = cut_lineage(edges.select("src", "dst").distinct())
+    dist = cut_lineage(vertices.where(F.col("id") == F.lit(source)).select("id", F.lit(0).alias("distance")))
     frontier = dist
     for r in range(1, max_rounds + 1):
         nxt = frontier.join(e, frontier.id == e.src).select(F.col("dst").alias("id")).distinct()
-        nxt = nxt.join(dist, "id", "left_anti").select("id", F.lit(r).alias("distance")).checkpoint(eager=True)
+        nxt = cut_lineage(nxt.join(dist, "id", "left_anti").select("id", F.lit(r).alias("distance")))
         if nxt.count() == 0:
             return dist
-        dist = dist.unionByName(nxt).checkpoint(eager=True)
+        dist = cut_lineage(dist.unionByName(nxt))
         frontier = nxt
     raise RuntimeError("distance search did not finish")
 
@@ -82,7 +98,7 @@ class _Rounds:
 
     def keep(self, df: DataFrame, round_no: int) -> DataFrame:
         if round_no % CHECKPOINT_EVERY == 0:
-            out = df.checkpoint(eager=True)
+            out = cut_lineage(df)
         else:
             out = df.persist()
             out.count()
@@ -105,7 +121,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
     returns the dangling mass and the largest relative change."""
     e = edges.select("src", "dst").distinct()
     outd = e.groupBy("src").agg(F.count(F.lit(1)).alias("od"))
-    we = e.join(outd, "src").select("src", "dst", (1.0 / F.col("od")).alias("w")).checkpoint(eager=True)
+    we = cut_lineage(e.join(outd, "src").select("src", "dst", (1.0 / F.col("od")).alias("w")))
     n = vertices.count()
     state = vertices.join(outd.select(F.col("src").alias("id"), F.lit(False).alias("dangling")), "id", "left") \
         .select("id", F.coalesce("dangling", F.lit(True)).alias("dangling"), F.lit(1.0 / n).alias("rank"))
@@ -131,7 +147,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
 
 def hits(vertices: DataFrame, edges: DataFrame, tol: float = 1e-10, max_rounds: int = 5000) -> DataFrame:
     """Hub and authority scores, each normalized by its Euclidean norm per round."""
-    e = edges.select("src", "dst").distinct().checkpoint(eager=True)
+    e = cut_lineage(edges.select("src", "dst").distinct())
     v = vertices.select("id")
     rounds = _Rounds()
     state = rounds.keep(v.select("id", F.lit(1.0).alias("hub"), F.lit(0.0).alias("authority")), 1)
@@ -162,8 +178,8 @@ def hits(vertices: DataFrame, edges: DataFrame, tol: float = 1e-10, max_rounds:
 
 def label_propagation(vertices: DataFrame, edges: DataFrame, max_rounds: int = 30) -> DataFrame:
     """Synchronous label propagation on the undirected graph; ties to the greatest label."""
-    und = undirected(edges).checkpoint(eager=True)
-    labels = vertices.select("id", F.col("id").alias("label")).checkpoint(eager=True)
+    und = cut_lineage(undirected(edges))
+    labels = cut_lineage(vertices.select("id", F.col("id").alias("label")))
     keeper = _Rounds()
     rounds = 0
     for r in range(1, max_rounds + 1):
@@ -198,7 +214,7 @@ def _oriented(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
 def triangles(pairs: DataFrame) -> DataFrame:
     """Every triangle (a < b < c) by degree-ordered wedges closed by an edge."""
     o, _ = _oriented(pairs)
-    o = o.checkpoint(eager=True)
+    o = cut_lineage(o)
     w = o.alias("x").join(o.alias("y"), F.col("x.u") == F.col("y.u")).where(F.col("x.v") < F.col("y.v")) \
          .select(F.col("x.u").alias("p"), F.col("x.v").alias("q"), F.col("y.v").alias("r"))
     closed = w.join(pairs, (F.least("q", "r") == pairs.a) & (F.greatest("q", "r") == pairs.b))

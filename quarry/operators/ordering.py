@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import cut_lineage
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -29,7 +31,7 @@ def zip_with_index(df: DataFrame, order: list[Column], out: str = "idx",
     tagged = tagged.withColumn("_pid", F.shiftright(F.col("_mid"), 33)) \
                    .withColumn("_local", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)))
     # Cut lineage so both uses below see the same partitioning.
-    tagged = tagged.checkpoint(eager=True)
+    tagged = cut_lineage(tagged)
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_pid",

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import cut_lineage
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, cols: list[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``cols`` where null equals null; keeps the left key columns."""
@@ -29,7 +31,7 @@ def _ranged(df: DataFrame, keys: list[str], order: list[Column], num_partitions:
     sort_cols = [F.col(k) for k in keys] + list(order)
     out = df.repartitionByRange(n, *sort_cols).withColumn("_pid", F.spark_partition_id())
     # Cut lineage so the segment table and the rows agree on partitioning.
-    return out.checkpoint(eager=True)
+    return cut_lineage(out)
 
 
 def running_aggregates(df: DataFrame, keys: list[str], order: list[Column],

@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.session import scratch
+from quarry.session import cut_lineage, scratch
 from quarry.sources.tables import read_table
 
 RUNS_SCHEMA = ("run_id bigint, framework string, model string, task string, attempt int, "
@@ -49,7 +49,7 @@ def same_bag(a: DataFrame, b: DataFrame) -> bool:
 def runs_export_formats(spark: SparkSession, base_dir: str) -> DataFrame:
     runs = read_table(spark, base_dir, "runs").selectExpr(
         *[f"CAST({c.split()[0]} AS {c.split()[1]}) AS {c.split()[0]}" for c in RUNS_SCHEMA.split(", ")])
-    runs = runs.checkpoint(eager=True)
+    runs = cut_lineage(runs)
     root = scratch(spark, "runs-export")
     n = runs.count()
     rows = []
@@ -70,7 +70,7 @@ def runs_partitioned_table(spark: SparkSession, base_dir: str) -> DataFrame:
     latest = runs.select(F.max("start_day")).first()[0]
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     day_rows = spark.table(name).where(F.col("start_day") == F.lit(latest))
-    day_rows = day_rows.checkpoint(eager=True)
+    day_rows = cut_lineage(day_rows)
     day_rows.select(*spark.table(name).columns).write.insertInto(name, overwrite=True)
     return spark.table(name)
 

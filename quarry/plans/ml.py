@@ -27,7 +27,7 @@ from quarry.functions.tokens import tokens
 from quarry.operators import sequence as seq
 from quarry.plans.corpus import pages, usable_vectors
 from quarry.plans.relational import _with_avg_rank
-from quarry.session import ship_package
+from quarry.session import cut_lineage, ship_package
 from quarry.sources.tables import read_table
 
 SPLIT_AT = "2026-03-22 00:00:00"
@@ -122,7 +122,7 @@ def run_success_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Confusion counts, precision, recall and exact AUC of the success model."""
     p = predict_run_success(spark, base_dir).join(read_table(spark, base_dir, "runs").select("run_id", "ran"),
                                                    "run_id").where(F.col("ran").isNotNull())
-    p = p.checkpoint(eager=True)
+    p = cut_lineage(p)
     pos = F.col("p_ran") >= 0.5
     c = p.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(pos & F.col("ran"), 1)).alias("tp"),
               F.count(F.when(pos & ~F.col("ran"), 1)).alias("fp"),
@@ -219,7 +219,7 @@ def line_word_itemsets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word sets on at least 2% of lines (parallel FP-growth)."""
     t = read_table(spark, base_dir, "text_lines").dropDuplicates(["file_path", "line_no"]).select(
         F.array_distinct(tokens(F.col("value"), "nonword")).alias("items"))
-    t = t.checkpoint(eager=True)
+    t = cut_lineage(t)
     n = t.count()
     model = FPGrowth(itemsCol="items", minSupport=0.02, minConfidence=1.0).fit(t)
     f = model.freqItemsets

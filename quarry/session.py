@@ -11,8 +11,10 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark import SparkConf
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -20,6 +22,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.streaming.stateStore.providerClass":
@@ -27,12 +30,20 @@ DEFAULT_CONF = {
 }
 
 
-def get_session(master: str = "local[8]", app: str = "quarry",
-                shuffle_partitions: int = 8, conf: dict | None = None) -> SparkSession:
-    """Build (or reuse) a session with the settings every job relies on."""
-    builder = SparkSession.builder.master(master).appName(app)
+def get_session(master: str | None = None, app: str = "quarry",
+                shuffle_partitions: int | None = None, conf: dict | None = None) -> SparkSession:
+    """Build (or reuse) a session with the settings every job relies on.
+
+    Without ``master`` the launcher's choice stands (``spark-submit
+    --master``, ``spark.master``); a plain Python process runs locally."""
+    builder = SparkSession.builder.appName(app)
+    if master is None and not SparkConf().get("spark.master"):
+        master = "local[*]"
+    if master is not None:
+        builder = builder.master(master)
     settings = dict(DEFAULT_CONF)
-    settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
@@ -47,24 +58,32 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or _LOCAL_ROOTS.get(context.applicationId)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = context.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not context.master.startswith("local["):
             raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
-        root = tempfile.mkdtemp(prefix="quarry-work-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        root = _LOCAL_ROOTS[context.applicationId] = tempfile.mkdtemp(prefix="quarry-work-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     if root.startswith("file:"):
-        root = root[len("file:"):]
+        root = "/" + root[len("file:"):].lstrip("/")
     return root
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from there."""
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the work root for one run of a job."""
     path = os.path.join(work_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
@@ -76,18 +95,19 @@ _SHIPPED: set[str] = set()
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (pandas UDFs and
-    grouped maps) by adding a zip of it to the session, once per session."""
-    import zipfile
+    grouped maps) by adding a zip of it to the session, once per session.
 
+    The zip is the driver's own temporary file; Spark serves it to the
+    executors, so no shared storage is involved."""
     key = spark.sparkContext.applicationId
     if key in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    out = os.path.join(work_root(spark), f"quarry-pkg-{uuid.uuid4().hex[:8]}.zip")
+    out = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="quarry-pkg-")), "quarry-pkg.zip")
     with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
         for base, _, files in os.walk(pkg_dir):
             for f in files:
-                if f.endswith(".py") or f.endswith(".sql"):
+                if f.endswith((".py", ".sql")):
                     full = os.path.join(base, f)
                     z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     spark.sparkContext.addPyFile(out)

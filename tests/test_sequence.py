@@ -53,3 +53,12 @@ def test_dense_index_is_gap_free(spark):
     w = Window.orderBy("t", "id")
     want = df.select("id", (F.row_number().over(w) - 1).cast("long").alias("idx"))
     assert idx.select("id", "idx").exceptAll(want).count() == 0
+
+
+def test_components_of_a_long_chain(spark):
+    from quarry.operators.graph import connected_components
+    names = [f"p{i:03d}" for i in range(302)]
+    vertices = spark.createDataFrame([(n,) for n in names], "id string")
+    edges = spark.createDataFrame(list(zip(names[:300], names[1:301])), "src string, dst string")
+    got = connected_components(vertices, edges).groupBy("component", "size").count().collect()
+    assert sorted(tuple(r) for r in got) == [("p000", 301, 301), ("p301", 1, 1)]
