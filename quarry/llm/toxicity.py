@@ -22,6 +22,8 @@ from quarry.sources.tables import read_table
 
 SAMPLE_ROWS = 12_000
 BEGINNING = 5
+#: Training works on so many texts at a time, which bounds the driver's memory.
+BLOCK = 512
 _words, _beginnings = SlotCache(b"word"), SlotCache(b"beginning")
 
 
@@ -47,9 +49,9 @@ class Linear:
         return float(sigmoid(self.bias + self.slots[slots].sum() + self.earlier @ earlier))
 
 
-def fit(rows: list[np.ndarray], earlier: np.ndarray, y: np.ndarray, steps: int = 80, rate: float = 0.1,
-        decay: float = 1e-4, fewest: int = 4) -> Linear:
-    """Full-batch Adam on the logistic loss.
+def fit(rows: list[np.ndarray], earlier: np.ndarray, y: np.ndarray, steps: int = 80, passes: int = 8,
+        rate: float = 0.05, decay: float = 1e-4, fewest: int = 4) -> Linear:
+    """Adam on the logistic loss, a block of texts at a time: ``passes`` over them, and ``steps`` at least.
 
     Each slot is scaled by how much more often it stands in texts of the
     category than in others, so telling words lead; slots of under ``fewest``
@@ -59,25 +61,32 @@ def fit(rows: list[np.ndarray], earlier: np.ndarray, y: np.ndarray, steps: int =
     model = Linear(float(np.log(share / (1 - share))), np.zeros(SLOTS), np.zeros(earlier.shape[1]))
     if not 0 < y.sum() < len(y):
         return model
-    slots, row = np.concatenate(rows), np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    texts, with_it = np.bincount(slots, minlength=SLOTS), np.bincount(slots, y[row], SLOTS)
+    texts, with_it = np.zeros(SLOTS), np.zeros(SLOTS)
+    for slots, label in zip(rows, y):
+        texts[slots] += 1
+        with_it[slots] += label
     odds = np.log((with_it + share) / (texts - with_it + 1 - share)) - np.log(share / (1 - share))
     odds[texts < fewest] = 0
-    telling = odds[slots] != 0
-    slots, row = slots[telling], row[telling]
-    used, where = np.unique(slots, return_inverse=True)
-    x, k = odds[slots], 1 + earlier.shape[1]
+    used, k = np.flatnonzero(odds), 1 + earlier.shape[1]
+    scale, place = odds[used], np.full(SLOTS, -1, dtype=np.int32)
+    place[used] = np.arange(len(used))
+    blocks = []
+    for at in range(0, len(rows), BLOCK):
+        kept = [p[p >= 0] for p in (place[r] for r in rows[at:at + BLOCK])]
+        blocks.append((slice(at, at + len(kept)), np.concatenate(kept), [len(p) for p in kept]))
     w = np.zeros(k + len(used))
     w[0] = model.bias
     m, s = np.zeros_like(w), np.zeros_like(w)
-    for t in range(1, steps + 1):
-        z = w[0] + earlier @ w[1:k] + np.bincount(row, w[k:][where] * x, len(rows))
-        error = (sigmoid(z) - y) / len(y)
-        g = np.concatenate([[error.sum()], error @ earlier,
-                            np.bincount(where, error[row] * x, len(used)) + decay * w[k:]])
+    for t in range(1, max(steps, passes * len(blocks)) + 1):
+        block, where, sizes = blocks[t % len(blocks)]
+        row = np.repeat(np.arange(len(sizes)), sizes)
+        z = w[0] + earlier[block] @ w[1:k] + np.bincount(row, (w[k:] * scale)[where], len(sizes))
+        error = (sigmoid(z) - y[block]) / len(sizes)
+        g = np.concatenate([[error.sum()], error @ earlier[block],
+                            np.bincount(where, error[row], len(used)) * scale + decay * w[k:]])
         m, s = 0.9 * m + 0.1 * g, 0.99 * s + 0.01 * g * g
         w -= rate * (m / (1 - 0.9 ** t)) / (np.sqrt(s / (1 - 0.99 ** t)) + 1e-6)
-    model.bias, model.earlier, model.slots[used] = float(w[0]), w[1:k], w[k:] * odds[used]
+    model.bias, model.earlier, model.slots[used] = float(w[0]), w[1:k], w[k:] * scale
     return model
 
 
