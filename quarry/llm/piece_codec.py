@@ -34,7 +34,7 @@ VARIANTS = 4
 DROPOUT = 0.1
 LONGEST_IN_MATRIX = 32
 #: Texts of so many characters are cut up at a time.
-CHUNK_CHARS = 4_000_000
+CHUNK_CHARS = 1_000_000
 NEVER = np.iinfo(np.int32).max
 
 
@@ -54,7 +54,7 @@ def dropped(key, left, right, limit: int):
 class PieceCodec:
     """Encoder and decoder for the pieces of a SentencePiece BPE model."""
 
-    def __init__(self, model: bytes, dropout: float = 0.0, seed: int = 0, most_words: int = 200_000):
+    def __init__(self, model: bytes, dropout: float = 0.0, seed: int = 0, most_words: int = 400_000):
         from sentencepiece import SentencePieceProcessor
 
         pieces = SentencePieceProcessor(model_proto=model)
@@ -183,8 +183,8 @@ class PieceCodec:
             variants = [zlib.crc32(t.encode()) % len(self.known) if t else 0 for t in texts[at:at + len(units)]]
             for variant, known in enumerate(self.known):
                 used = set().union(*(u for u, v in zip(units, variants) if u and v == variant))
-                if len(known) > self.most_words // len(self.known):
-                    known.clear()
+                if len(known) > self.most_words // len(self.known):  # words in use just now are the common ones
+                    known = self.known[variant] = {w: known[w] for w in used & known.keys()}
                 self._learn(used - known.keys(), variant)
             for u, v in zip(units, variants):
                 yield None if u is None else np.frombuffer(b"".join(map(self.known[v].__getitem__, u)), dtype=np.int32)
@@ -226,13 +226,21 @@ class Pieces:
                 codec = _codec(model.value, dropout, seed)
                 yield pd.Series([*codec.encode_all([t if isinstance(t, str) else None for t in texts])], dtype=object)
 
+        @F.pandas_udf("piece_ids array<int>, lossless boolean")
+        def checked(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            for texts in batches:
+                codec, rows = _codec(model.value, dropout, seed), []
+                for text, ids in zip(texts, codec.encode_all([t if isinstance(t, str) else None for t in texts])):
+                    rows.append((ids, ids is None or codec.decode(ids) == text))
+                yield pd.DataFrame(rows, columns=["piece_ids", "lossless"])
+
         @F.pandas_udf("string")
         def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             for rows in batches:
                 codec = _codec(model.value, dropout, seed)
                 yield pd.Series([None if r is None else codec.decode(r) for r in rows], dtype=object)
 
-        self._encode, self._decode = encode, decode
+        self._encode, self._decode, self._checked = encode, decode, checked
 
     def encode(self, text: Column | str) -> Column:
         """Piece ids of each text; a null text has none (null), an empty one an empty array."""
@@ -241,13 +249,16 @@ class Pieces:
     def decode(self, ids: Column | str) -> Column:
         return self._decode(ids)
 
+    def checked(self, text: Column | str) -> Column:
+        """A struct of the piece ids and whether decoding them gives back the text."""
+        return self._checked(text)
+
 
 def encoded_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     """``doc_id``, the piece ids of the whole text, their number, and whether decoding them gave back the text."""
-    pieces = Pieces(docs.sparkSession, seed=seed)
-    coded = docs.select("doc_id", "text", pieces.encode("text").alias("piece_ids"))
-    return coded.select("doc_id", "piece_ids", F.coalesce(F.size("piece_ids"), F.lit(0)).cast("long").alias("n_pieces"),
-                        pieces.decode("piece_ids").eqNullSafe(F.col("text")).alias("lossless"))
+    coded = docs.select("doc_id", Pieces(docs.sparkSession, seed=seed).checked("text").alias("coded"))
+    return coded.select("doc_id", "coded.piece_ids", F.coalesce(F.size("coded.piece_ids"), F.lit(0)).cast("long").alias("n_pieces"),
+                        "coded.lossless")
 
 
 def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:

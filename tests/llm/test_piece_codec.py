@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quarry.llm.piece_codec import PieceCodec, encoded_documents
+from quarry.llm.piece_codec import PieceCodec, Pieces, encoded_documents
 
 TEXTS = ["", " ", "Hello world,  this is   spaced\n\n  out\tand tabbed ", "▁under▁ <s> <0x41> </s>", "漢字 😀 é é ﬁ İ\r\n\0",
          "x" * 3000, "The thion ofthere andthat " * 50]
@@ -65,4 +65,7 @@ def test_documents(spark):
     frame = spark.createDataFrame(rows, "doc_id long, text string, n_pieces int")
     got = encoded_documents(frame).collect()
     assert len(got) == len(rows) and all(r.lossless for r in got)
+    pieces = Pieces(spark, seed=3)
+    back = frame.select("text", pieces.encode("text").alias("ids")).select("text", pieces.decode("ids").alias("back"))
+    assert all(r.back == r.text for r in back.collect())
     assert encoded_documents(frame.limit(0)).collect() == []
