@@ -32,13 +32,13 @@ BUCKETS, BAND, MANTISSA = 128, 4, 10
 SLACK = 0.13
 #: One bit of each register; similar texts differ in fewer bits than this, by over four standard deviations.
 MOST_BITS = 26
-#: Below so many shingles borrowed registers say too little, and the full sets decide alone.
+#: Below so many shingles borrowed registers say too little.
 FEW_SHINGLES = 256
 LEADER_ROUNDS = 3
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 #: Column ``j`` lists the buckets that bucket ``j`` may borrow from, itself first.
 BORROW = np.stack([np.concatenate([[j], np.random.default_rng(j).permutation(BUCKETS)]) for j in range(BUCKETS)], 1)
-SKETCH = "n_shingles long, set_high long, set_low long, bits_high long, bits_low long, bands array<long>, shingles array<int>"
+SKETCH = "n_shingles long, set_high long, set_low long, bits_high long, bits_low long, odd_high long, odd_low long, bands array<long>, shingles array<int>"
 
 
 class WordHashes(dict):
@@ -85,13 +85,14 @@ def registers(hashes: np.ndarray) -> np.ndarray:
 def sketch(text: str | None, words: int) -> tuple:
     hashes = shingle_hashes(text, words)
     if not len(hashes):
-        return 0, 0, 0, 0, 0, None, None
+        return 0, 0, 0, 0, 0, 0, 0, None, None
     high, low = np.frombuffer(hashlib.blake2b(hashes.tobytes(), digest_size=16).digest(), np.int64).tolist()
     r = registers(hashes)
     bits = np.packbits((r & np.uint64(1)).astype(bool)).view(np.int64).tolist()
+    odd = np.packbits((np.bincount(hashes.astype(np.int64) & 127, minlength=128) & 1).astype(bool)).view(np.int64).tolist()
     r = r.reshape(-1, BAND)
     bands = r[:, 0] << np.uint64(48) | r[:, 1] << np.uint64(32) | r[:, 2] << np.uint64(16) | r[:, 3]
-    return len(hashes), high, low, *bits, bands.view(np.int64), hashes.astype(np.uint32).view(np.int32)
+    return len(hashes), high, low, *bits, *odd, bands.view(np.int64), hashes.astype(np.uint32).view(np.int32)
 
 
 def register_similarity(a, b):
@@ -103,6 +104,17 @@ def register_similarity(a, b):
     return (equal - chance) / (1 - chance)
 
 
+def may_be_similar(percent: int):
+    """Whether a text and another one (columns with ``_b``) can be similar, from their sizes and 256 bits each.
+
+    The odd bits tell whether an odd number of shingles falls on each of 128 places.  They
+    differ in no more places than the sets differ in shingles, so no similar pair is lost."""
+    differ = lambda kind: sum(F.bit_count(F.col(f"{kind}_{half}").bitwiseXOR(F.col(f"{kind}_{half}_b"))) for half in ("high", "low"))
+    return (F.least("n", "n_b") * 100 >= F.greatest("n", "n_b") * percent) \
+        & (differ("odd") * (100 + percent) <= (F.col("n") + F.col("n_b")) * (100 - percent)) \
+        & ((differ("bits") <= MOST_BITS) | (F.least("n", "n_b") < FEW_SHINGLES))
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose shingle sets are similar enough."""
     side = lambda t, x: t.select(*[F.col(c).alias(f"{c}_{x}" if c != "id" else x) for c in t.columns])
@@ -129,7 +141,8 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     def sketches(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             yield pd.DataFrame([sketch(t, words) for t in texts],
-                               columns=["n_shingles", "set_high", "set_low", "bits_high", "bits_low", "bands", "shingles"])
+                               columns=["n_shingles", "set_high", "set_low", "bits_high", "bits_low", "odd_high",
+                                        "odd_low", "bands", "shingles"])
 
     path = scratch(spark, "near-copies")
     docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), sketches("text").alias("s")) \
@@ -137,7 +150,7 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     rows = spark.read.parquet(path)
     some = rows.where(F.col("n_shingles") > 0)
     alike = cut_lineage(some.groupBy("set_high", "set_low").agg(F.min("id").alias("id")))
-    marks = ["n", "bits_high", "bits_low"]
+    marks = ["n", "bits_high", "bits_low", "odd_high", "odd_low"]
     texts = some.withColumnRenamed("n_shingles", "n").join(alike.select("id"), "id")
     entries = texts.select("id", *marks, F.posexplode("bands").alias("band", "value"))
     shared = entries.groupBy("band", "value").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > 1).drop("size")
@@ -154,23 +167,21 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
             named = entries.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
         mixed = named.groupBy("band", "value").agg(
             F.min("root").alias("least"), F.max("root").alias("most"), F.count(F.lit(1)).alias("size"),
-            F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id", "root", "n")).alias("first")).where("least < most")
+            F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id", "root", *marks)).alias("first")).where("least < most")
         open_bands = cut_lineage(mixed)
         left = open_bands.select(F.sum(F.col("size") * (F.col("size") - 1))).first()[0] or 0
         if not left:
             break
         last = turn == LEADER_ROUNDS or left <= 4 * BUCKETS
-        fit = F.least("n", "n_b") * 100 >= F.greatest("n", "n_b") * percent
+        fit = may_be_similar(percent)
         if last:
             here = named.join(open_bands.select("band", "value"), ["band", "value"])
             other = here.select("band", "value", F.col("id").alias("b"), F.col("root").alias("root_b"),
                                 *[F.col(c).alias(f"{c}_b") for c in marks])
-            bits = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"{c}_b"))) for c in marks[1:])
-            fit &= (bits <= MOST_BITS) | (F.least("n", "n_b") < FEW_SHINGLES)
             pairs = here.join(other, ["band", "value"]).where(F.expr("id < b and root <> root_b") & fit).select(F.col("id").alias("a"), "b").distinct()
         else:
             met = named.join(open_bands.select("band", "value", F.col("first.id").alias("b"), F.col("first.root").alias("root_b"),
-                                                F.col("first.n").alias("n_b")), ["band", "value"]).where(F.expr("root <> root_b") & fit)
+                                                *[F.col(f"first.{c}").alias(f"{c}_b") for c in marks]), ["band", "value"]).where(F.expr("root <> root_b") & fit)
             pairs = met.groupBy("id", "b").agg(F.count(F.lit(1)).alias("times")) \
                 .groupBy(F.col("id").alias("a")).agg(F.max_by("b", F.struct("times", "b")).alias("b"))
         new = _confirmed(pairs, texts, sets, percent).select(F.col("a").alias("src"), F.col("b").alias("dst"))
