@@ -38,7 +38,7 @@ LEADER_ROUNDS = 3
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 #: Column ``j`` lists the buckets that bucket ``j`` may borrow from, itself first.
 BORROW = np.stack([np.concatenate([[j], np.random.default_rng(j).permutation(BUCKETS)]) for j in range(BUCKETS)], 1)
-SKETCH = "n_shingles long, set_high long, set_low long, bits_high long, bits_low long, odd_high long, odd_low long, bands array<long>, shingles array<int>"
+SKETCH = "n_shingles long, set_high long, set_low long, bits_high long, bits_low long, odd_high long, odd_low long, odd array<long>, bands array<long>, shingles array<int>"
 
 
 class WordHashes(dict):
@@ -85,14 +85,15 @@ def registers(hashes: np.ndarray) -> np.ndarray:
 def sketch(text: str | None, words: int) -> tuple:
     hashes = shingle_hashes(text, words)
     if not len(hashes):
-        return 0, 0, 0, 0, 0, 0, 0, None, None
+        return 0, 0, 0, 0, 0, 0, 0, None, None, None
     high, low = np.frombuffer(hashlib.blake2b(hashes.tobytes(), digest_size=16).digest(), np.int64).tolist()
     r = registers(hashes)
     bits = np.packbits((r & np.uint64(1)).astype(bool)).view(np.int64).tolist()
-    odd = np.packbits((np.bincount(hashes.astype(np.int64) & 127, minlength=128) & 1).astype(bool)).view(np.int64).tolist()
+    odd, wide = (np.packbits((np.bincount(hashes.astype(np.int64) & size - 1, minlength=size) & 1).astype(bool))
+                 .view(np.int64) for size in (128, 512))
     r = r.reshape(-1, BAND)
     bands = r[:, 0] << np.uint64(48) | r[:, 1] << np.uint64(32) | r[:, 2] << np.uint64(16) | r[:, 3]
-    return len(hashes), high, low, *bits, *odd, bands.view(np.int64), hashes.astype(np.uint32).view(np.int32)
+    return len(hashes), high, low, *bits, *odd.tolist(), wide, bands.view(np.int64), hashes.astype(np.uint32).view(np.int32)
 
 
 def register_similarity(a, b):
@@ -119,8 +120,10 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, sets: DataFrame, percent: int
     """The pairs ``(a, b)`` whose shingle sets are similar enough."""
     side = lambda t, x: t.select(*[F.col(c).alias(f"{c}_{x}" if c != "id" else x) for c in t.columns])
     alike = register_similarity(F.col("bands_a"), F.col("bands_b")) >= percent / 100 - SLACK
+    odd = F.aggregate(F.zip_with("odd_a", "odd_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, x: t + x)
     close = pairs.join(side(texts, "a"), "a").join(side(texts, "b"), "b").where(
         (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+        & (odd * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent))
         & (alike | (F.least("n_a", "n_b") < FEW_SHINGLES))).select("a", "b", "n_a", "n_b")
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     return close.join(side(sets, "a"), "a").join(side(sets, "b"), "b").withColumn("common", common).where(
@@ -142,7 +145,7 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
         for texts in batches:
             yield pd.DataFrame([sketch(t, words) for t in texts],
                                columns=["n_shingles", "set_high", "set_low", "bits_high", "bits_low", "odd_high",
-                                        "odd_low", "bands", "shingles"])
+                                        "odd_low", "odd", "bands", "shingles"])
 
     path = scratch(spark, "near-copies")
     docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), sketches("text").alias("s")) \
@@ -156,9 +159,9 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     shared = entries.groupBy("band", "value").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > 1).drop("size")
     entries = cut_lineage(entries.join(shared, ["band", "value"]))
     path = scratch(spark, "near-copy-candidates")
-    texts.join(entries.select("id").distinct(), "id", "left_semi").select("id", "n", "bands", "shingles").write.parquet(path)
+    texts.join(entries.select("id").distinct(), "id", "left_semi").select("id", "n", "odd", "bands", "shingles").write.parquet(path)
     candidates = spark.read.parquet(path)
-    texts, sets = candidates.select("id", "n", "bands"), candidates.select("id", "shingles")
+    texts, sets = candidates.select("id", "n", "odd", "bands"), candidates.select("id", "shingles")
     links = roots = None
     for turn in range(LEADER_ROUNDS + 1):
         if roots is None:
