@@ -11,13 +11,10 @@ SKIP_TOKEN = "[^ \\t\\n\\r\\f]+"
 ASCII_BLANK = "^[ \\t\\n\\x0B\\f\\r]*$"
 BOM = "﻿"
 
-# Largest rule list compiled into a query plan.
-MAX_RULES = 10_000
-
 
 def collection(path: Column) -> Column:
-    """Second segment of a '/'-separated path (the file's collection)."""
-    return F.element_at(F.split(path, "/"), 2)
+    """Second segment of a '/'-separated path (the file's collection); null without one."""
+    return F.try_element_at(F.split(path, "/"), F.lit(2))
 
 
 def is_blank(col: Column) -> Column:
@@ -35,12 +32,5 @@ def java_regex_valid(spark: SparkSession, pattern: str) -> bool:
 
 
 def rule_rows(rules: DataFrame, kind: str) -> list:
-    """The (small) rule list of one kind, ordered by rule_id.
-
-    Rule lists are configuration: their size is checked before they are
-    read into the plan."""
-    sel = rules.where(F.col("kind") == kind)
-    n = sel.count()
-    if n > MAX_RULES:
-        raise ValueError(f"{n} {kind} rules exceed the limit of {MAX_RULES}")
-    return sel.orderBy("rule_id").collect()
+    """The rule list of one kind, which is configuration, ordered by rule_id."""
+    return rules.where(F.col("kind") == kind).orderBy("rule_id").collect()

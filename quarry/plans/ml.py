@@ -12,7 +12,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import (IDF, CountVectorizer, HashingTF, OneHotEncoder, RegexTokenizer, StringIndexer,
+from pyspark.ml.feature import (IDF, HashingTF, OneHotEncoder, RegexTokenizer, StringIndexer,
                                 VectorAssembler, Word2Vec)
 from pyspark.ml.fpm import FPGrowth
 from pyspark.ml.functions import vector_to_array
@@ -139,7 +139,7 @@ def word_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word2Vec embeddings of the lower-case word tokens of every line."""
     lines = read_table(spark, base_dir, "text_lines").select(tokens(F.col("value"), "nonword").alias("words"))
     lines = lines.where(F.size("words") > 0)
-    w2v = Word2Vec(vectorSize=32, minCount=3, windowSize=5, maxIter=1, seed=SEED, inputCol="words",
+    w2v = Word2Vec(vectorSize=32, minCount=1, windowSize=5, maxIter=1, seed=SEED, inputCol="words",
                    numPartitions=int(spark.conf.get("spark.sql.shuffle.partitions")))
     vecs = w2v.fit(lines).getVectors()
     return vecs.select(F.col("word"), vector_to_array("vector").alias("vector"))
@@ -230,8 +230,8 @@ def line_word_itemsets(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_topic_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """K-means clusters of pages over their tf-idf vectors, with top terms per cluster."""
     p = pages(spark, base_dir).select("path", tokens(F.col("body"), "nonword").alias("terms"))
-    cv = CountVectorizer(inputCol="terms", outputCol="tf", minDF=2.0)
-    pipe = Pipeline(stages=[cv, IDF(inputCol="tf", outputCol="features"),
+    tf = HashingTF(inputCol="terms", outputCol="tf", numFeatures=1 << 18)
+    pipe = Pipeline(stages=[tf, IDF(inputCol="tf", outputCol="features", minDocFreq=2),
                             KMeans(k=8, seed=SEED, featuresCol="features", predictionCol="cluster")])
     model = pipe.fit(p)
     return model.transform(p).select("path", F.col("cluster").cast("int"))
@@ -267,7 +267,7 @@ def question_page_recommend(spark: SparkSession, base_dir: str) -> DataFrame:
     known = F.col("bq").isNotNull() & F.col("bp").isNotNull()
     p = F.when(known, F.lit(mu) + F.col("bq") + F.col("bp")
                + F.when(F.isnan("prediction"), 0.0).otherwise(F.col("prediction")))
-    p = F.coalesce(p, F.lit(mu) + F.coalesce("bq", F.lit(0.0)) + F.coalesce("bp", F.lit(0.0)))
+    p = F.coalesce(p, F.lit(mu))
     return pred.select("question_id", "path", "grade", p.cast("double").alias("predicted"))
 
 

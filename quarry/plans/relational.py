@@ -225,9 +225,8 @@ def events_latest_per_user(spark: SparkSession, base_dir: str) -> DataFrame:
 def events_props_parse(spark: SparkSession, base_dir: str) -> DataFrame:
     """Integer property k from the JSON props, summarized per event type."""
     e = _t(spark, base_dir, "events")
-    raw = F.get_json_object(F.col("props"), "$.k")
-    is_obj = F.json_object_keys("props").isNotNull()
-    k = F.when(is_obj & raw.rlike("^-?[0-9]+$"), F.expr("try_cast(get_json_object(props, '$.k') AS BIGINT)"))
+    member = "variant_get(try_parse_json(props), '$.k')"  # text such as "5" is no number
+    k = F.expr(f"CASE WHEN schema_of_variant({member}) = 'BIGINT' THEN try_cast(get_json_object(props, '$.k') AS BIGINT) END")
     e = e.withColumn("k", k)
     return e.groupBy("event_type").agg(
         F.count(F.lit(1)).alias("n"), F.count("k").alias("n_k"), F.min("k").alias("min_k"),
