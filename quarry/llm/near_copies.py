@@ -34,6 +34,8 @@ SLACK = 0.13
 MOST_BITS = 26
 #: Below so many shingles borrowed registers say too little.
 FEW_SHINGLES = 256
+#: Bits of the wide odd sketch; it tells texts of up to about as many shingles apart near the limit.
+ODD_BITS = 1024
 LEADER_ROUNDS = 3
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 #: Column ``j`` lists the buckets that bucket ``j`` may borrow from, itself first.
@@ -90,7 +92,7 @@ def sketch(text: str | None, words: int) -> tuple:
     r = registers(hashes)
     bits = np.packbits((r & np.uint64(1)).astype(bool)).view(np.int64).tolist()
     odd, wide = (np.packbits((np.bincount(hashes.astype(np.int64) & size - 1, minlength=size) & 1).astype(bool))
-                 .view(np.int64) for size in (128, 512))
+                 .view(np.int64) for size in (128, ODD_BITS))
     r = r.reshape(-1, BAND)
     bands = r[:, 0] << np.uint64(48) | r[:, 1] << np.uint64(32) | r[:, 2] << np.uint64(16) | r[:, 3]
     return len(hashes), high, low, *bits, *odd.tolist(), wide, bands.view(np.int64), hashes.astype(np.uint32).view(np.int32)
@@ -105,6 +107,12 @@ def register_similarity(a, b):
     return (equal - chance) / (1 - chance)
 
 
+def odd_sketches_fit(a: str, b: str, n_a: str, n_b: str, percent: int):
+    """Whether the wide odd sketches in columns ``a`` and ``b`` allow similar texts of those sizes; loses no similar pair."""
+    differ = sum(F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(ODD_BITS // 64))
+    return differ * (100 + percent) <= (F.col(n_a) + F.col(n_b)) * (100 - percent)
+
+
 def may_be_similar(percent: int):
     """Whether a text and another one (columns with ``_b``) can be similar, from their sizes and 256 bits each.
 
@@ -120,10 +128,9 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, sets: DataFrame, percent: int
     """The pairs ``(a, b)`` whose shingle sets are similar enough."""
     side = lambda t, x: t.select(*[F.col(c).alias(f"{c}_{x}" if c != "id" else x) for c in t.columns])
     alike = register_similarity(F.col("bands_a"), F.col("bands_b")) >= percent / 100 - SLACK
-    odd = F.aggregate(F.zip_with("odd_a", "odd_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, x: t + x)
     close = pairs.join(side(texts, "a"), "a").join(side(texts, "b"), "b").where(
         (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-        & (odd * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent))
+        & odd_sketches_fit("odd_a", "odd_b", "n_a", "n_b", percent)
         & (alike | (F.least("n_a", "n_b") < FEW_SHINGLES))).select("a", "b", "n_a", "n_b")
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     return close.join(side(sets, "a"), "a").join(side(sets, "b"), "b").withColumn("common", common).where(
@@ -178,10 +185,15 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
         last = turn == LEADER_ROUNDS or left <= 4 * BUCKETS
         fit = may_be_similar(percent)
         if last:
-            here = named.join(open_bands.select("band", "value"), ["band", "value"])
+            # A band's members outside its leader's group meet all others; those inside are joined already.
+            here = named.join(open_bands.select("band", "value", F.col("first.root").alias("main")), ["band", "value"]) \
+                .join(texts.select("id", "odd"), "id")
             other = here.select("band", "value", F.col("id").alias("b"), F.col("root").alias("root_b"),
-                                *[F.col(c).alias(f"{c}_b") for c in marks])
-            pairs = here.join(other, ["band", "value"]).where(F.expr("id < b and root <> root_b") & fit).select(F.col("id").alias("a"), "b").distinct()
+                                *[F.col(c).alias(f"{c}_b") for c in [*marks, "odd"]])
+            apart = F.expr("root <> root_b and (root_b = main or id < b)")
+            pairs = here.where("root <> main").join(other, ["band", "value"]) \
+                .where(apart & fit & odd_sketches_fit("odd", "odd_b", "n", "n_b", percent)) \
+                .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct()
         else:
             met = named.join(open_bands.select("band", "value", F.col("first.id").alias("b"), F.col("first.root").alias("root_b"),
                                                 *[F.col(f"first.{c}").alias(f"{c}_b") for c in marks]), ["band", "value"]).where(F.expr("root <> root_b") & fit)
