@@ -4,7 +4,8 @@ summaries, log search and per-model reports."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.sequence import join_null_safe
@@ -12,12 +13,11 @@ from quarry.sources.tables import read_table
 
 ANSI = "\\x1B\\[[0-9;]*m"
 DIAGNOSTIC = "(?s)^\\[(error|warn)\\] (.+?):([0-9]+):([0-9]+): (.*)$"
-XML_ROOT = "^\\s*(?:<\\?xml[^>]*\\?>\\s*)?<scapegoat[\\s/>]"
-XML_SCHEMA = ("_count long, _warns long, _errors long, _infos long, "
-              "warning array<struct<_line:string,_text:string,_level:string,_file:string,_inspection:string>>, "
-              "_corrupt_record string")
+XML_ROOT = "scapegoat"
+XML_SCHEMA = ("_count string, _warns string, _errors string, _infos string, "
+              "warning array<struct<_line:string,_text:string,_level:string,_file:string,_inspection:string>>")
 JSON_SCHEMA = ("array<struct<description:string,severity:string,check_name:string,"
-               "location:struct<path:string,lines:struct<begin:long>>>>")
+               "location:struct<path:string,lines:struct<begin:string>>>>")
 LIKE_PATTERNS = ["%deprecated%", "%not found%", "%is not a member of%"]
 EXCEPTION_REGEX = "Exception|Error:"
 
@@ -27,14 +27,15 @@ def _framework(col="framework"):
 
 
 def clean_log_lines(logs: DataFrame) -> DataFrame:
-    """One row per (run_id, seq); ANSI colour codes and one trailing CR removed."""
-    d = logs.dropDuplicates(["run_id", "seq"])
-    return d.withColumn("clean", F.regexp_replace(F.regexp_replace("line", ANSI, ""), "\\r\\z", ""))
+    """Log lines without ANSI colour codes and one trailing CR."""
+    return logs.withColumn("clean", F.regexp_replace(F.regexp_replace("line", ANSI, ""), "\\r\\z", ""))
 
 
 def diagnostics(logs: DataFrame) -> DataFrame:
-    """Compiler diagnostics '[error|warn] FILE:LINE:COL: MESSAGE'."""
-    c = clean_log_lines(logs).where(F.col("clean").rlike(DIAGNOSTIC))
+    """Compiler diagnostics '[error|warn] FILE:LINE:COL: MESSAGE'.
+
+    Repeats of a line are exact copies, so only the few diagnostics are shuffled to drop them."""
+    c = clean_log_lines(logs).where(F.col("clean").rlike(DIAGNOSTIC)).dropDuplicates(["run_id", "seq"])
     ext = [F.regexp_extract("clean", DIAGNOSTIC, i) for i in range(1, 6)]
     c = c.select("run_id", "seq", ext[0].alias("level"), ext[1].alias("file"), ext[2].alias("_l"),
                  ext[3].alias("_c"), ext[4].alias("message"))
@@ -78,18 +79,37 @@ def run_failure_classes(spark: SparkSession, base_dir: str) -> DataFrame:
     return failure_classes(read_table(spark, base_dir, "runs"), read_table(spark, base_dir, "build_logs"))
 
 
+def xml_root_name(body: Column) -> Column:
+    """The name of the root element, or null where the text is not well-formed XML."""
+    @F.pandas_udf("string")
+    def root_name(bodies: pd.Series) -> pd.Series:
+        from xml.parsers import expat
+
+        def name(body):
+            names = []
+            parser = expat.ParserCreate()
+            parser.StartElementHandler = lambda tag, attributes: names or names.append(tag)
+            try:
+                parser.Parse(body, True)
+            except (expat.ExpatError, UnicodeError):
+                return None
+            return names[0]
+        return bodies.map(name, na_action="ignore").astype(object)
+    return root_name(body)
+
+
 def parse_lint_reports(reports: DataFrame) -> DataFrame:
     """Attach ``reason`` (null when readable), header counts and the findings
     array of every report, parsing XML and JSON with built-in parsers."""
     is_xml = F.col("format") == "xml"
-    x = F.from_xml("body", XML_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
-    r = reports.withColumn("x", F.when(is_xml, x)).withColumn(
+    r = reports.withColumn("_root", xml_root_name(F.when(is_xml, F.col("body")))) \
+        .withColumn("x", F.when(F.col("_root") == XML_ROOT, F.from_xml("body", XML_SCHEMA))).withColumn(
         "j", F.when(~is_xml, F.from_json("body", JSON_SCHEMA)))
     json_ok = F.json_array_length("body").isNotNull() & F.col("j").isNotNull() & \
         ~F.exists(F.coalesce(F.col("j"), F.array()), lambda e: e.isNull())
     reason = (F.when(F.col("body").isNull(), "null_body")
-              .when(is_xml & ~F.col("body").rlike(XML_ROOT), "wrong_root")
-              .when(is_xml & (F.col("x").isNull() | F.col("x._corrupt_record").isNotNull()), "malformed_xml")
+              .when(is_xml & F.col("_root").isNull(), "malformed_xml")
+              .when(is_xml & (F.col("_root") != XML_ROOT), "wrong_root")
               .when((F.col("format") == "json") & ~json_ok, "malformed_json")
               .when(~F.col("format").isin("xml", "json"), "unknown_format"))
     xml_level = {"Error": "error", "Warning": "warning", "Info": "info"}
@@ -135,9 +155,12 @@ def lint_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     def n_level(level):
         return F.size(F.filter("findings", lambda f: f["level"] == level))
     p = p.withColumn("ne", n_level("error")).withColumn("nw", n_level("warning")).withColumn("ni", n_level("info"))
+
+    def differs(header, n):
+        return ~F.col(f"x.{header}").try_cast("long").eqNullSafe(n)
     stale = ok & (F.col("format") == "xml") & (
-        ~F.col("x._count").eqNullSafe(F.size("findings")) | ~F.col("x._errors").eqNullSafe(F.col("ne"))
-        | ~F.col("x._warns").eqNullSafe(F.col("nw")) | ~F.col("x._infos").eqNullSafe(F.col("ni")))
+        differs("_count", F.size("findings")) | differs("_errors", F.col("ne"))
+        | differs("_warns", F.col("nw")) | differs("_infos", F.col("ni")))
     g = p.groupBy("tool").agg(
         F.count(F.lit(1)).alias("reports"), F.count(F.when(~ok, 1)).alias("unreadable"),
         F.sum(F.when(ok, F.col("ne")).otherwise(0)).cast("long").alias("errors"),
@@ -149,6 +172,27 @@ def lint_summary(spark: SparkSession, base_dir: str) -> DataFrame:
                     "errors", "warnings", "infos", "stale_headers")
 
 
+def runs_passing_all_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs that compile, run, and have readable lint reports without an error."""
+    reports = parse_lint_reports(read_table(spark, base_dir, "lint_reports")).where("reason is null and run_id is not null")
+    clean = reports.groupBy("run_id").agg(F.count_if(F.exists("findings", lambda f: f["level"] == "error")).alias("n")).where("n = 0")
+    return read_table(spark, base_dir, "runs").where("compiled and ran").join(clean, "run_id", "left_semi").select(
+        "run_id", _framework().alias("framework"), "model", "task", "attempt", "hand_fixed", "output_path")
+
+
+def model_pass_at_k(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chance that one of one or three tries at a problem works unaided: per model, and by framework and by task."""
+    r = read_table(spark, base_dir, "runs").where("ran is not null").withColumn("framework", _framework())
+    problems = r.groupBy("model", "framework", "task").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.expr("ran and not hand_fixed")).alias("c")) \
+        .withColumn("p1", F.expr("c / n")) \
+        .withColumn("p3", F.expr("case when n >= 3 then 1 - (n - c) / n * ((n - c - 1) / (n - 1)) * ((n - c - 2) / (n - 2)) end"))
+    keys = ["model", "framework", "task"]
+    return problems.groupingSets([["model", "framework"], ["model", "task"], ["model"]], *keys).agg(
+        F.sum("n").alias("n_runs"), F.sum("c").alias("n_passed"),
+        F.avg("p1").alias("pass_at_1"), F.avg("p3").alias("pass_at_3"))
+
+
 def log_line_search(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per run: lines, lines matching any LIKE pattern, lines matching the regex."""
     d = read_table(spark, base_dir, "build_logs").dropDuplicates(["run_id", "seq"])
@@ -211,6 +255,16 @@ SELECT lower(trim(framework)) AS framework, model, count(*)::BIGINT AS attempts,
 FROM runs GROUP BY ROLLUP (lower(trim(framework)), model)
 """
 
+MODEL_PASS_AT_K_SQL = """
+WITH p AS (SELECT model, lower(trim(framework)) AS framework, task, count(*) AS n,
+                  count(*) FILTER (WHERE ran AND NOT hand_fixed) AS c
+           FROM runs WHERE ran IS NOT NULL GROUP BY ALL)
+SELECT model, framework, task, sum(n)::BIGINT AS n_runs, sum(c)::BIGINT AS n_passed, avg(c / n) AS pass_at_1,
+       avg(CASE WHEN n - c < 3 THEN 1 ELSE 1 - (1 - c / n) * (1 - c / (n - 1)) * (1 - c / (n - 2)) END)
+           FILTER (WHERE n >= 3) AS pass_at_3
+FROM p GROUP BY GROUPING SETS ((model, framework), (model, task), (model))
+"""
+
 RUN_FAILURE_CLASSES_SQL = f"""
 WITH d AS ({_DIAG_SQL}),
 e AS (SELECT run_id, count(*) AS n_errors, arg_min(message, seq) AS first_error FROM d

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import changelog as cl
-from quarry.operators import sequence as seq
 from quarry.plans.bids import bids_unique
 from quarry.sources.tables import read_table
 
@@ -50,31 +49,28 @@ def product_snapshot_at(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def bids_price_asof(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every bid with the product version valid at its event time.
-
-    Bids and versions are unioned per product and scanned in time order:
-    the candidate is the latest version started at or before the bid (ties
-    to the larger lsn), and it is kept when the bid falls before its end.
-    The scan is range-partitioned, so a product with very many bids or
-    versions is carried forward by many tasks.
-    """
+    """Every bid with the product version valid at its event time, the largest lsn if several are.
+
+    Versions are laid out by the days they cover within the bids' time span and
+    joined on product and day, so that a product with very many bids spreads
+    over its days."""
+    is_id = F.col("item").rlike("^[0-9]+$")
     b = bids_unique(spark, base_dir).select(
-        "bid_id", "item", "bidtime", F.expr("try_cast(item AS BIGINT)").alias("pid"))
-    num = b.where(F.col("pid").isNotNull() & F.col("item").rlike("^[0-9]+$"))
-    v = cl.versions(changes(spark, base_dir))
-    ver_rows = v.select(F.col("id").alias("pid"), F.col("valid_from").alias("t"), F.lit(0).alias("kind"),
-                        F.struct("lsn", "price", "name", "valid_to").alias("ver"),
-                        F.lit(None).cast("long").alias("bid_id"))
-    bid_rows = num.select("pid", F.col("bidtime").alias("t"), F.lit(1).alias("kind"),
-                          F.lit(None).cast(ver_rows.schema["ver"].dataType).alias("ver"), "bid_id")
-    both = ver_rows.unionByName(bid_rows).withColumn("lsn_", F.col("ver.lsn"))
-    scanned = seq.carry_forward(both, ["pid"], [F.col("t"), F.col("kind"), F.col("lsn_")], "ver", "cand")
-    hits = scanned.where(F.col("kind") == 1).select(
-        "bid_id", F.when(F.col("cand.valid_to").isNull() | (F.col("t") < F.col("cand.valid_to")),
-                         F.col("cand")).alias("c"))
-    out = b.join(hits, "bid_id", "left")
-    return out.select("bid_id", "item", F.col("c.lsn").alias("version_lsn"),
-                      F.col("c.price").alias("list_price"), F.col("c.name").alias("product_name"))
+        "bid_id", "item", "bidtime", F.to_date("bidtime").alias("day"),
+        F.when(is_id, F.expr("try_cast(item AS BIGINT)")).alias("id"))
+    span = read_table(spark, base_dir, "bids").agg(
+        F.to_date(F.min("bidtime")).alias("lo"), F.to_date(F.max("bidtime")).alias("hi"))
+    v = cl.versions(changes(spark, base_dir)).select("id", "valid_from", "valid_to", F.struct("lsn", "price", "name").alias("ver"))
+    v = v.crossJoin(F.broadcast(span)) \
+        .withColumn("first", F.greatest(F.to_date("valid_from"), "lo")) \
+        .withColumn("last", F.least(F.to_date("valid_to"), "hi")) \
+        .where("first <= last") \
+        .select("id", "valid_from", "valid_to", "ver", F.explode(F.sequence("first", "last")).alias("day"))
+    b, v = b.alias("b"), v.alias("v")
+    valid = F.expr("b.id = v.id and b.day = v.day and valid_from <= bidtime and (valid_to is null or bidtime < valid_to)")
+    out = b.join(v, valid, "left").groupBy("bid_id").agg(F.first("item").alias("item"), F.max_by("ver", "ver.lsn").alias("ver"))
+    return out.select("bid_id", "item", F.col("ver.lsn").alias("version_lsn"),
+                      F.col("ver.price").alias("list_price"), F.col("ver.name").alias("product_name"))
 
 
 _CHANGES_SQL = """

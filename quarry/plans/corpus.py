@@ -131,6 +131,35 @@ def page_links(spark: SparkSession, base_dir: str) -> DataFrame:
     return links(read_table(spark, base_dir, "manual_pages"))
 
 
+@F.udtf(returnType="example_no int, language string, heading string, code string")
+class FencedCode:
+    """The code blocks between lines of three backticks, with the nearest heading before each."""
+
+    def eval(self, content: str):
+        heading = language = code = None
+        number = 0
+        for line in (content or "").replace("\r\n", "\n").replace("\r", "\n").split("\n"):
+            if code is not None:
+                if line.rstrip() == "```":
+                    yield number, language, heading, "\n".join(code)
+                    code = None
+                else:
+                    code.append(line)
+            elif line.startswith("```"):
+                number, language, code = number + 1, line[3:].strip().lower() or None, []
+            elif line.startswith("#") and line.lstrip("#").startswith(" "):
+                heading = line.lstrip("#").strip()
+        if code is not None:
+            yield number, language, heading, "\n".join(code)
+
+
+def page_code_examples(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every code example of the manual with its language and heading."""
+    ship_package(spark)
+    pages = read_table(spark, base_dir, "manual_pages").select("path", "content")
+    return pages.lateralJoin(FencedCode(F.col("content").outer())).select("path", "example_no", "language", "heading", "code")
+
+
 def external_link_hosts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Outside links broken into host and path, counted per (host, path)."""
     ext = page_links(spark, base_dir).where("external")

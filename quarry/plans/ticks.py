@@ -129,3 +129,25 @@ pick(symbol, i) AS (
   FROM pick p WHERE p.i IS NOT NULL)
 SELECT c.symbol, c.start_ts, c.end_ts, c.start_price, c.end_price FROM c JOIN pick USING (symbol, i)
 """
+
+
+def ticks_daily_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Open, high, low and close of each share and day, and the deepest fall from an earlier price."""
+    t = read_table(spark, base_dir, "ticks").select("symbol", "rowtime", "price", "tax").distinct() \
+        .withColumn("day", F.to_date("rowtime"))
+    so_far = Window.partitionBy("symbol", "day").orderBy("rowtime", "price", "tax").rowsBetween(Window.unboundedPreceding, 0)
+    place = F.struct("rowtime", "price", "tax")
+    return t.withColumn("fall", F.max("price").over(so_far) - F.col("price")).groupBy("symbol", "day").agg(
+        F.min_by("price", place).alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
+        F.max_by("price", place).alias("close"), F.count(F.lit(1)).alias("n_ticks"), F.max("fall").alias("max_drawdown"))
+
+
+TICKS_DAILY_BARS_SQL = """
+WITH t AS (SELECT DISTINCT symbol, rowtime, price, tax, rowtime::DATE AS day FROM ticks),
+n AS (SELECT *, row_number() OVER (PARTITION BY symbol, day ORDER BY rowtime, price NULLS FIRST, tax NULLS FIRST) AS i FROM t),
+f AS (SELECT a.symbol, a.day, max(a.price - b.price) AS fall FROM n a JOIN n b
+      ON a.symbol IS NOT DISTINCT FROM b.symbol AND a.day = b.day AND a.i <= b.i GROUP BY ALL)
+SELECT n.symbol, n.day, arg_min(price, i) AS open, max(price) AS high, min(price) AS low, arg_max(price, i) AS close,
+       count(*)::BIGINT AS n_ticks, any_value(fall) AS max_drawdown
+FROM n JOIN f ON n.symbol IS NOT DISTINCT FROM f.symbol AND n.day = f.day GROUP BY n.symbol, n.day
+"""

@@ -49,15 +49,10 @@ def wordcount_nonword_rolling(spark: SparkSession, base_dir: str) -> DataFrame:
 def line_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Positioned tokens of every stored line under each of the four rules."""
     lines = read_table(spark, base_dir, "text_lines").select("file_path", "line_no", "value")
-    parts = []
-    for profile in ("space", "whitespace", "lower_whitespace", "nonword"):
-        parts.append(lines.select(
-            "file_path", "line_no", F.lit(profile).alias("profile"),
-            F.posexplode(tokens(F.col("value"), profile)).alias("pos", "token")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("file_path", "line_no", "profile", F.col("pos").cast("int"), "token")
+    rules = F.array(*[F.struct(F.lit(p).alias("profile"), tokens(F.col("value"), p).alias("tokens"))
+                      for p in ("space", "whitespace", "lower_whitespace", "nonword")])
+    return lines.select("file_path", "line_no", F.explode(rules).alias("rule")) \
+        .select("file_path", "line_no", "rule.profile", F.posexplode("rule.tokens").alias("pos", "token"))
 
 
 def wordcount_validate(spark: SparkSession, base_dir: str) -> DataFrame:

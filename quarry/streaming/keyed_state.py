@@ -60,7 +60,8 @@ def supplier_activity(bids: DataFrame, gap_us: int = 3600 * 1_000_000, delay: st
     from quarry.session import ship_package
     ship_package(bids.sparkSession)
     b = (bids.withColumn("supplier_id", F.upper(F.trim("supplier_id"))).where(F.col("supplier_id").isNotNull())
-         .withWatermark("bidtime", delay).withColumn("t", F.unix_micros("bidtime"))
+         .withWatermark("bidtime", delay).dropDuplicatesWithinWatermark(["bid_id"])
+         .withColumn("t", F.unix_micros("bidtime"))
          .select("supplier_id", "bid_id", "bidtime", "t"))
     return b.groupBy("supplier_id").applyInPandasWithState(
         _activity(gap_us), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)

@@ -191,7 +191,7 @@ def test_keyed_state_stream_matches_batch_semantics(spark):
     root = tempfile.mkdtemp(prefix="quarry-state-")
     inp, ckpt = os.path.join(root, "in"), os.path.join(root, "ckpt")
     t0 = datetime(2026, 3, 3, 8, 0, tzinfo=UTC)
-    # invented bids of two suppliers, offered in event-time order in three files
+    # invented bids of two suppliers, offered in event-time order in three files, one of them twice
     mins = {"S-1": [0, 20, 50, 200, 230, 400], " s-2": [5, 70, 140, 141, 300]}
     rows = []
     i = 0
@@ -201,7 +201,7 @@ def test_keyed_state_stream_matches_batch_semantics(spark):
             rows.append((i, t0 + timedelta(minutes=m), Decimal("1.00"), "1", s, t0 + timedelta(minutes=m, seconds=1)))
     rows.sort(key=lambda r: r[1])
     now = time.time()
-    for k, part in enumerate([rows[:4], rows[4:8], rows[8:]]):
+    for k, part in enumerate([rows[:4], rows[4:8], rows[8:] + rows[7:8]]):
         d = os.path.join(inp, f"p{k}")
         spark.createDataFrame(part, sb.BIDS_SCHEMA).coalesce(1).write.parquet(d)
         for f in os.listdir(d):
