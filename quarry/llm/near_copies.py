@@ -47,7 +47,7 @@ class WordHashes(dict):
     """64-bit hashes of words, with bounded memory."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 300_000:
+        if len(self) > 100_000:
             self.clear()
         value = self[word] = zlib.crc32(word) << 32 | zlib.crc32(word, 0x5bd1e995)
         return value
@@ -153,6 +153,7 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
             yield pd.DataFrame([sketch(t, words) for t in texts],
                                columns=["n_shingles", "set_high", "set_low", "bits_high", "bits_low", "odd_high",
                                         "odd_low", "odd", "bands", "shingles"])
+        _hashes.clear()
 
     path = scratch(spark, "near-copies")
     docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), sketches("text").alias("s")) \
