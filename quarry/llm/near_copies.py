@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.text_features import as_bytes
 from quarry.operators.graph import component_stars
-from quarry.session import cut_lineage, scratch, ship_package
+from quarry.session import cut_lineage, scratch, setting, ship_package
 from quarry.sources.tables import read_table
 
 BUCKETS, BAND, MANTISSA = 128, 4, 10
@@ -37,6 +37,8 @@ FEW_SHINGLES = 256
 #: Bits of the wide odd sketch; it tells texts of up to about as many shingles apart near the limit.
 ODD_BITS = 1024
 LEADER_ROUNDS = 3
+#: Text that a worker holds at a time, so that long texts don't add up to large batches.
+BATCH_BYTES = "4m"
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 #: Column ``j`` lists the buckets that bucket ``j`` may borrow from, itself first.
 BORROW = np.stack([np.concatenate([[j], np.random.default_rng(j).permutation(BUCKETS)]) for j in range(BUCKETS)], 1)
@@ -156,8 +158,10 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
         _hashes.clear()
 
     path = scratch(spark, "near-copies")
-    docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), sketches("text").alias("s")) \
-        .select("doc_id", "row_key", "s.*", F.monotonically_increasing_id().alias("id")).write.parquet(path)
+    sketched = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), sketches("text").alias("s")) \
+        .select("doc_id", "row_key", "s.*", F.monotonically_increasing_id().alias("id"))
+    with setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES):
+        sketched.write.parquet(path)
     rows = spark.read.parquet(path)
     some = rows.where(F.col("n_shingles") > 0)
     alike = cut_lineage(some.groupBy("set_high", "set_low").agg(F.min("id").alias("id")))
