@@ -55,7 +55,6 @@ def component_stars(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``(id, root)`` of every vertex that is not the smallest of its component."""
     e = cut_lineage(edges.where(F.col("src") != F.col("dst")).select(
         F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")).distinct())
-    seen = None
     for _ in range(max_rounds):
         both = e.union(e.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
@@ -65,10 +64,10 @@ def component_stars(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         small = large.join(least, "a")
         e = cut_lineage(small.where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
                         .union(least.select("a", F.col("m").alias("b"))).distinct())
-        now = e.select(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == seen:
+        # Done when every vertex either has one edge to its root or is a root itself.
+        ends = e.select("a", F.lit(1).alias("up"), F.lit(0).alias("root")).union(e.select("b", F.lit(0), F.lit(1)))
+        if ends.groupBy("a").agg(F.sum("up").alias("up"), F.max("root").alias("root")).where("up + root > 1").isEmpty():
             return e.select(F.col("a").alias("id"), F.col("b").alias("root"))
-        seen = now
     raise RuntimeError(f"components did not converge within {max_rounds} rounds")
 
 

@@ -86,6 +86,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def free_unused(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files and checkpoints that no table refers to any more.
+
+    Spark's cleaner waits for the driver to collect garbage.  A job of many small
+    rounds makes little of it, so its files would otherwise pile up until the end."""
+    spark.sparkContext._jvm.java.lang.System.gc()
+
+
 def scratch(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the work root for one run of a job."""
     path = os.path.join(work_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
