@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.text_features import as_bytes
 from quarry.operators.graph import component_stars
-from quarry.session import cut_lineage, scratch, setting, ship_package
+from quarry.session import cut_lineage, free_unused, scratch, setting, ship_package
 from quarry.sources.tables import read_table
 
 BUCKETS, BAND, MANTISSA = 128, 4, 10
@@ -180,10 +180,10 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
             named = entries.withColumn("root", F.col("id"))
         else:
             named = entries.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-        mixed = named.groupBy("band", "value").agg(
+        free_unused(spark)
+        open_bands = cut_lineage(named.groupBy("band", "value").agg(
             F.min("root").alias("least"), F.max("root").alias("most"), F.count(F.lit(1)).alias("size"),
-            F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id", "root", *marks)).alias("first")).where("least < most")
-        open_bands = cut_lineage(mixed)
+            F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id", "root", *marks)).alias("first")).where("least < most"))
         left = open_bands.select(F.sum(F.col("size") * (F.col("size") - 1))).first()[0] or 0
         if not left:
             break
@@ -206,9 +206,11 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
                 .groupBy(F.col("id").alias("a")).agg(F.max_by("b", F.struct("times", "b")).alias("b"))
         new = _confirmed(pairs, texts, sets, percent).select(F.col("a").alias("src"), F.col("b").alias("dst"))
         links = cut_lineage(new if links is None else links.union(new))
+        free_unused(spark)
         roots = component_stars(links)
         if last:
             break
+    free_unused(spark)
     if roots is None:
         roots = alike.select("id", F.col("id").alias("root")).limit(0)
     groups = alike.join(roots, "id", "left").select("set_high", "set_low", F.coalesce("root", "id").alias("root"))
