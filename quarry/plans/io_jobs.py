@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.session import cut_lineage, scratch
+from quarry.session import cut_lineage, scratch, setting
 from quarry.sources.tables import read_table
 
 RUNS_SCHEMA = ("run_id bigint, framework string, model string, task string, attempt int, "
@@ -68,10 +68,10 @@ def runs_partitioned_table(spark: SparkSession, base_dir: str) -> DataFrame:
     (runs.write.partitionBy("start_day").bucketBy(8, "run_id").sortBy("run_id")
      .option("path", root).saveAsTable(name))
     latest = runs.select(F.max("start_day")).first()[0]
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     day_rows = spark.table(name).where(F.col("start_day") == F.lit(latest))
     day_rows = cut_lineage(day_rows)
-    day_rows.select(*spark.table(name).columns).write.insertInto(name, overwrite=True)
+    with setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        day_rows.select(*spark.table(name).columns).write.insertInto(name, overwrite=True)
     return spark.table(name)
 
 

@@ -59,9 +59,12 @@ def _route(out_root: str, lateness_us: int):
         judged = batch.withColumn("batch_id", F.lit(batch_id).cast("long")) \
                       .withColumn("status", _status(wm, lateness_us)).persist()
         for name, statuses in OUTPUTS.items():
+            final = os.path.join(out_root, name, f"batch={batch_id:010d}")
+            if files.exists(spark, final):  # published before the batch was interrupted
+                continue
             tmp = os.path.join(out_root, name, f"_tmp-{batch_id}-{uuid.uuid4().hex[:8]}")
             judged.where(F.col("status").isin(*statuses)).write.parquet(tmp)
-            files.rename(spark, tmp, os.path.join(out_root, name, f"batch={batch_id:010d}"))
+            files.rename(spark, tmp, final)
         top = judged.select(F.max(F.unix_micros("bidtime"))).first()[0]
         judged.unpersist()
         new = max(v for v in (wm, top) if v is not None) if (wm is not None or top is not None) else None

@@ -3,6 +3,8 @@
 import json
 from datetime import UTC, datetime
 
+import pytest
+
 from quarry.plans import builds, changelog, relational, text
 from tests.helpers import table_dir
 
@@ -58,3 +60,10 @@ def test_readable_lint_reports(spark):
     assert found == {0: ("error", "A", 3, "a < b"), 1: ("error", "A", 3, "a < b"), 7: ("error", "B", 12, None)}
     total, = builds.lint_summary(spark, base).collect()
     assert (total.reports, total.unreadable, total.findings, total.stale_headers) == (9, 6, 3, 1)
+
+
+def test_a_rename_that_fails_stops_the_job(spark, tmp_path):
+    from quarry.streaming import files
+
+    with pytest.raises(Exception, match="missing"):
+        files.rename(spark, str(tmp_path / "missing"), str(tmp_path / "published"))
