@@ -1,5 +1,6 @@
 """Worked examples: time windows, set operations, row patterns, changelogs,
-skip patterns.  All input rows are invented for the tests."""
+skip patterns.  Bids, ticks and product prices are worked examples from public
+stream-processing manuals; the other rows are made up for the tests."""
 
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
