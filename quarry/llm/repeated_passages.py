@@ -6,6 +6,9 @@ Anchors that occur once are dropped.  The suffixes at the others are sorted wher
 the documents are, front-coded into runs, exchanged, and merged by a loser tree that
 skips prefixes known to be equal.  The common prefixes it finds bound which strings
 around an anchor can repeat; those are compared with the strings of the neighbours.
+
+Strings of words, and strings at anchors too frequent for one merge, are counted by
+their hashes instead: each part of the corpus sends every distinct hash once.
 """
 
 from __future__ import annotations
@@ -24,39 +27,60 @@ from quarry.session import scratch, ship_package
 from quarry.sources.tables import read_table
 
 SIZE, ANCHOR = 400, 64
-SPREAD = SIZE - ANCHOR + 1
-#: Suffixes that one merge task holds, and of one anchor before its strings are dealt to several tasks.
+#: Words in the stretch that stands for a string of words.
+ANCHOR_WORDS = 8
+#: Suffixes that one merge task holds, on average and of any one anchor.
 TASK_SUFFIXES = 60_000
+#: Bytes of text whose strings are hashed at once where strings are counted.
+PART_BYTES = 4 << 20
 BASE = 0x9E3779B97F4A7C15 | 1
 CODES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
+SPACE = np.isin(np.arange(256), [*b" \t\n\r\v\f"])
 TEXT_KEY = ["k1", "k2"]
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
-def window_hashes(raw: np.ndarray, size: int) -> np.ndarray:
-    """A 64-bit hash of every run of ``size`` bytes that depends on its content only."""
-    n = len(raw)
-    if len(_powers[0]) < n:
+def span_hashes(codes: np.ndarray, begin: np.ndarray | slice, end: np.ndarray | slice) -> np.ndarray:
+    """A 64-bit hash of every span of bytes or word codes that depends on its content only."""
+    n = len(codes)
+    if len(_powers[0]) <= n:
         for i, base in enumerate((BASE, pow(BASE, -1, 1 << 64))):
             _powers[i] = np.cumprod(np.append(np.uint64(1), np.full(2 * n, base, np.uint64)))
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(CODES[raw] * _powers[0][:n], out=sums[1:])
-    h = (sums[size:] - sums[:-size]) * _powers[1][:n - size + 1]
+    np.cumsum((CODES[codes] if codes.dtype == np.uint8 else codes) * _powers[0][:n], out=sums[1:])
+    h = (sums[end] - sums[begin]) * _powers[1][begin]
     h = (h ^ h >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
     return h ^ h >> np.uint64(32)
 
 
-def anchors(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def window_hashes(codes: np.ndarray, size: int) -> np.ndarray:
+    """The hash of every run of ``size`` bytes or words."""
+    return span_hashes(codes, slice(0, len(codes) - size + 1), slice(size, len(codes) + 1))
+
+
+def units(raw: bytes, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of a text, or a code for each of its words, and where each one begins and ends."""
+    codes = np.frombuffer(raw, np.uint8)
+    if not words:
+        at = np.arange(len(raw) + 1)
+        return codes, at[:-1], at[1:]
+    edges = np.flatnonzero(np.diff(~SPACE[codes], prepend=False, append=False))
+    return span_hashes(codes, edges[::2], edges[1::2]), edges[::2], edges[1::2]
+
+
+def anchors(codes: np.ndarray, size: int = SIZE, anchor: int = ANCHOR) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Anchor positions and hashes, and the first and last start of the strings that each one stands for."""
-    h = window_hashes(raw, ANCHOR)
+    count, spread = len(codes) - size + 1, size - anchor + 1
+    if count < 1:
+        return (np.zeros(0, np.int64),) * 4
+    h = window_hashes(codes, anchor)
     ranked = (h >> np.uint64(32) << np.uint64(32)) | np.arange(len(h), dtype=np.uint64)
-    padded = np.full(-(-len(h) // SPREAD) * SPREAD, np.iinfo(np.uint64).max)
+    padded = np.full(-(-len(h) // spread) * spread, np.iinfo(np.uint64).max)
     padded[:len(h)] = ranked
-    blocks = padded.reshape(-1, SPREAD)
+    blocks = padded.reshape(-1, spread)
     ahead = np.minimum.accumulate(blocks, 1).ravel()
     behind = np.minimum.accumulate(blocks[:, ::-1], 1)[:, ::-1].ravel()
-    count = len(raw) - SIZE + 1
-    least = np.minimum(behind[:count], ahead[SPREAD - 1:SPREAD - 1 + count]) & np.uint64(0xFFFFFFFF)
+    least = np.minimum(behind[:count], ahead[spread - 1:spread - 1 + count]) & np.uint64(0xFFFFFFFF)
     first = np.flatnonzero(np.diff(least, prepend=np.uint64(0xFFFFFFFF)))
     at = least[first].astype(np.int64)
     return at, h[at].view(np.int64), first, np.append(first[1:], count) - 1
@@ -138,11 +162,11 @@ def repeated_strings(rows: list[tuple[int, tuple]]) -> Iterator[tuple[int, int,
     A string that reaches ``d`` bytes back from the anchor needs ``SIZE - d`` common bytes after it."""
     hashes, owners, starts = [], [], []
     for i, (shared, (_, suffix, before, at, *_)) in enumerate(rows):
-        after = max(shared if i else 0, rows[i + 1][0] if i + 1 < len(rows) else 0) - 2
-        strings = len(before) + len(suffix) - 2 - SIZE + 1
+        after = max(shared if i else 0, rows[i + 1][0] if i + 1 < len(rows) else 0)
+        strings = len(before) + len(suffix) - SIZE + 1
         last = min(strings, len(before) - (SIZE - after) + 1)
         if last > 0:
-            hashes.append(window_hashes(np.frombuffer(before + suffix[2:], np.uint8)[:last + SIZE - 1], SIZE))
+            hashes.append(window_hashes(np.frombuffer(before + suffix, np.uint8)[:last + SIZE - 1], SIZE))
             owners.append(np.full(last, i))
             starts.append(np.arange(at, at + last))
     if len(hashes) > 1:
@@ -154,52 +178,114 @@ def repeated_strings(rows: list[tuple[int, tuple]]) -> Iterator[tuple[int, int,
             yield (*rows[owner[a]][1][4:6], int(start[a]), int(start[b]) + SIZE)
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``(k1, k2, spans)``: for each text with repeated strings, by two hashes of the text, the byte ranges they cover."""
+def counted_spans(pieces: DataFrame, words: int) -> DataFrame:
+    """``(k1, k2, start, end)`` of what repeated strings cover, for ``pieces(k1, k2, at, copied, piece)`` of texts.
+
+    The pieces are dealt to parts of bounded size.  A part sends each distinct string hash
+    once, so a string has at most one entry a part, however many texts share it."""
+    size = words or SIZE
+    parts = max(1, -(-(pieces.select(F.sum(F.octet_length("piece"))).first()[0] or 0) // PART_BYTES))
+    dealt = pieces.withColumn("part", F.pmod(F.xxhash64(*TEXT_KEY, "at"), F.lit(parts)))
+
+    def distinct(rows: pd.DataFrame) -> pd.DataFrame:
+        hashes = [window_hashes(units(p, words)[0], size) for p in rows.piece]
+        found, times = np.unique(np.concatenate([*hashes, *(h for h, c in zip(hashes, rows.copied) if c)]), return_counts=True)
+        shares = (found % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(shares, kind="stable")
+        names, first = np.unique(shares[order], return_index=True)
+        held = [(found[i].tobytes(), (times[i] > 1).tobytes()) for i in np.split(order, first[1:])]
+        return pd.DataFrame({"share": names, "part": rows.part.iloc[0], "strings": [h for h, _ in held], "twice": [t for _, t in held]})
+
+    def repeated(rows: pd.DataFrame) -> pd.DataFrame:
+        strings = [np.frombuffer(s, np.uint64) for s in rows.strings]
+        _, where, times = np.unique(np.concatenate(strings), return_inverse=True, return_counts=True)
+        good = (times[where] > 1) | np.frombuffer(b"".join(rows.twice), bool)
+        kept = np.split(good, np.cumsum([len(s) for s in strings])[:-1])
+        return pd.DataFrame({"part": rows.part, "strings": [s[k].tobytes() for s, k in zip(strings, kept)]})
+
+    def covered(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        strings, out = np.frombuffer(b"".join(known.strings), np.uint64), []
+        for k1, k2, at, piece in zip(rows.k1, rows.k2, rows["at"], rows.piece):
+            codes, begin, end = units(piece, words)
+            good = np.isin(window_hashes(codes, size), strings)
+            edges = np.flatnonzero(np.diff(good, prepend=False, append=False))
+            out += [(k1, k2, at + int(begin[a]), at + int(end[b + size - 2])) for a, b in zip(edges[::2], edges[1::2])]
+        return pd.DataFrame(out, columns=[*TEXT_KEY, "start", "end"])
+
+    known = dealt.groupBy("part").applyInPandas(distinct, "share long, part long, strings binary, twice binary") \
+        .groupBy("share").applyInPandas(repeated, "part long, strings binary")
+    return dealt.groupBy("part").cogroup(known.groupBy("part")).applyInPandas(covered, "k1 long, k2 int, start long, end long")
+
+
+def repeated_spans(docs: DataFrame, words: int = 0) -> DataFrame:
+    """``(k1, k2, spans)``: for each text with repeated strings, by two hashes of the text, the byte ranges they cover.
+
+    A string has 400 bytes, or ``words`` words if given; white space between words does not count."""
     spark = docs.sparkSession
     ship_package(spark)
-    texts = docs.where(F.octet_length("text") >= SIZE).select(F.xxhash64("text").alias("k1"), F.hash("text").alias("k2"), "text")
+    size, anchor, most = words or SIZE, ANCHOR_WORDS if words else ANCHOR, 0 if words else TASK_SUFFIXES
+    texts = docs.where(F.octet_length("text") >= (2 * words - 1 if words else SIZE)) \
+        .select(F.xxhash64("text").alias("k1"), F.hash("text").alias("k2"), "text")
 
     @F.pandas_udf("array<long>")
     def anchor_hashes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield pd.Series([anchors(np.frombuffer(as_bytes(t), np.uint8))[1] for t in batch], dtype=object)
+            yield pd.Series([anchors(units(as_bytes(t), words)[0], size, anchor)[1] for t in batch], dtype=object)
 
     path = scratch(spark, "anchors")
     texts.select(*TEXT_KEY, F.explode(anchor_hashes("text")).alias("anchor")).write.parquet(path)
     found = spark.read.parquet(path)
     repeated = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).where(F.col("times") > 1)
     wanted = found.join(repeated, "anchor").groupBy(TEXT_KEY).agg(F.collect_set(F.struct("anchor", "times")).alias("wanted"))
-    total = repeated.select(F.sum("times")).first()[0] or 0
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // TASK_SUFFIXES))
+    total, highest = repeated.select(F.sum("times"), F.max("times")).first()
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-(total or 0) // TASK_SUFFIXES))
+    distinct = texts.groupBy(TEXT_KEY).agg(F.first("text").alias("text"), (F.count(F.lit(1)) > 1).alias("copied")).join(wanted, TEXT_KEY)
 
     def sorted_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             runs: dict[int, list[tuple]] = {}
-            for k1, k2, text, anchors_wanted in zip(batch.k1, batch.k2, batch.text, batch.wanted):
-                raw, times = as_bytes(text), {w["anchor"]: w["times"] for w in anchors_wanted}
+            for k1, k2, text, copied, anchors_wanted in zip(batch.k1, batch.k2, batch.text, batch.copied, batch.wanted):
+                raw, names = as_bytes(text), {w["anchor"] for w in anchors_wanted if w["times"] <= most}
                 for at, name, a, b in zip(*(x.tolist() for x in anchors(np.frombuffer(raw, np.uint8)))):
-                    if name not in times:
-                        continue
-                    width = max(1, SPREAD // -(-times[name] // TASK_SUFFIXES))
-                    for part in range((at - b) // width, (at - a) // width + 1):
-                        low, high = max(a, at - (part + 1) * width + 1), min(b, at - part * width)
-                        suffix = part.to_bytes(2, "big") + raw[at:high + SIZE]
-                        runs.setdefault((name + part * 7919) % tasks, []).append((suffix, raw[low:at], low, k1, k2))
+                    if name in names:
+                        runs.setdefault(name % tasks, []).extend([(raw[at:b + SIZE], raw[a:at], a, k1, k2)] * (1 + copied))
             yield pd.DataFrame({"task": [*runs], "run": [front_coded(r) for r in runs.values()]})
 
     def merged(rows: pd.DataFrame) -> pd.DataFrame:
         out, group = [], []
         for shared, row in merge_runs([decoded(r) for r in rows.run]):
-            if group and shared < ANCHOR + 2:
+            if group and shared < ANCHOR:
                 out += repeated_strings(group) if len(group) > 1 else []
                 group = []
             group.append((shared, row))
         out += repeated_strings(group) if len(group) > 1 else []
         return pd.DataFrame(out, columns=[*TEXT_KEY, "start", "end"])
 
-    runs = texts.join(wanted, TEXT_KEY).mapInPandas(sorted_runs, "task long, run binary")
-    spans = runs.groupBy("task").applyInPandas(merged, "k1 long, k2 int, start long, end long")
+    def frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The stretches whose strings all have an anchor that is too frequent to merge."""
+        for batch in batches:
+            out = []
+            for k1, k2, text, copied, anchors_wanted in zip(batch.k1, batch.k2, batch.text, batch.copied, batch.wanted):
+                raw, names = as_bytes(text), [w["anchor"] for w in anchors_wanted if w["times"] > most]
+                if not names:
+                    continue
+                codes, begin, end = units(raw, words)
+                _, name, a, b = anchors(codes, size, anchor)
+                edges = np.flatnonzero(np.diff(np.isin(name, names), prepend=False, append=False))
+                for i, j in zip(edges[::2], edges[1::2]):
+                    at = int(begin[a[i]])
+                    out.append((k1, k2, at, copied, raw[at:end[b[j - 1] + size - 1]]))
+            yield pd.DataFrame(out, columns=[*TEXT_KEY, "at", "copied", "piece"])
+
+    spans = None
+    if not words:
+        spans = distinct.mapInPandas(sorted_runs, "task long, run binary") \
+            .groupBy("task").applyInPandas(merged, "k1 long, k2 int, start long, end long")
+    if words or (highest or 0) > most:
+        path = scratch(spark, "frequent")
+        distinct.mapInPandas(frequent, "k1 long, k2 int, at long, copied boolean, piece binary").write.parquet(path)
+        counted = counted_spans(spark.read.parquet(path), words)
+        spans = spans.union(counted) if spans else counted
     return spans.groupBy(*TEXT_KEY, "start").agg(F.max("end").alias("end")) \
         .groupBy(TEXT_KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
@@ -217,14 +303,19 @@ def cut(raw: bytes, spans) -> tuple[bytes, int, int]:
     return b"".join([*kept, raw[at:]]), removed, runs
 
 
-def _with_spans(docs: DataFrame) -> DataFrame:
+def _with_spans(docs: DataFrame, words: int = 0) -> DataFrame:
     keyed = docs.withColumns({"k1": F.xxhash64("text"), "k2": F.hash("text")})
-    return keyed.join(repeated_spans(docs.select("text")), TEXT_KEY, "left")
+    spans = repeated_spans(docs.select("text"))
+    if words:
+        spans = spans.union(repeated_spans(docs.select("text"), words)).groupBy(TEXT_KEY) \
+            .agg(F.sort_array(F.flatten(F.collect_list("spans"))).alias("spans"))
+    return keyed.join(spans, TEXT_KEY, "left")
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def without_repeats(docs: DataFrame, words: int = 0) -> DataFrame:
     """``docs`` with every repeated passage cut out of ``text``; a character cut in two goes whole.
 
+    A passage has 400 bytes or more or, if ``words`` is given, at least so many words.
     All occurrences go, the first one too; a null text stays null."""
     ship_package(docs.sparkSession)
 
@@ -235,7 +326,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                              for t, s in zip(texts, spans)], dtype=object)
 
     names = [F.col(c) if c != "text" else left_over("text", "spans").alias("text") for c in docs.columns]
-    return _with_spans(docs).select(*names)
+    return _with_spans(docs, words).select(*names)
 
 
 def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -55,3 +55,23 @@ def test_merge_skips_nothing():
 
 def test_no_rows(spark):
     assert rp.without_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_a_shared_string_is_sent_once_a_part(spark):
+    """A passage in many texts is not merged: no task gets a row for each of them."""
+    rng = random.Random(9)
+    prose = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passage, most, merge = prose(900), rp.TASK_SUFFIXES, rp.merge_runs
+    rows = [prose(300) + passage + prose(300) for _ in range(60)]
+
+    def bounded(runs):
+        runs = [[*r] for r in runs]
+        assert sum(map(len, runs)) <= 40
+        return merge(runs)
+
+    rp.TASK_SUFFIXES, rp.merge_runs = 20, bounded
+    try:
+        left = [r.text for r in rp.without_repeats(spark.createDataFrame([(t,) for t in rows], "text string")).collect()]
+    finally:
+        rp.TASK_SUFFIXES, rp.merge_runs = most, merge
+    assert sorted(left) == sorted(kept.decode() for kept, _, _ in brute(rows))
