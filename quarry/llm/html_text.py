@@ -40,11 +40,16 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 LOOSE = {"p", "li", "dt", "dd", "option", "tr", "td", "th", "thead", "tbody", "tfoot", "html", "body"}
 ARTICLE = {"article", "main"}
 BOILERPLATE = {"nav", "footer", "aside", "form", "head", "button", "dialog", "menu"}
-NAMED = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-BOILERPLATE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|gdpr|"
-    r"menu|nav\w*|newsletter|notices?|popup|promo\w*|related|repl(?:y|ies)|search|share|sharing|sidebar|social|sponsor\w*|"
-    r"subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
+NAMED = re.compile(r"""(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_KINDS = (r"(?:ads?|advert(?:s|isements?|ising|orials?)?|banners?|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|"
+          r"footer|gdpr|menu|nav(?:bar|box|links|menu|igation)?|newsletter|notices?|popup|promo(?:s|tions?)?|related|repl(?:y|ies)|search|share|sharing|"
+          r"sidebar|social|sponsor(?:s|ed)?|subscribe|toolbar|widgets?)")
+_PARTS = (r"(?:site|page|main|global|top|bottom|left|right|header|primary|secondary|mobile|sticky|bar|box|area|block|container|"
+          r"wrap(?:per)?|inner|outer|section|list|links?|buttons?|icons?|form|items?|posts?|articles?|content|media|slot|unit|"
+          r"signup|overlay|modal|thread|respond|\d+(?:x\d+)?)")
+#: A whole name made of kinds of boilerplate and words for parts of a page, such as ``cookie-notice`` or ``wp-sidebar_left``.
+BOILERPLATE_NAME = re.compile(rf"(?<!\S)(?:(?!no)[a-z]{{1,2}}[_-]+)?(?:{_PARTS}[_-]+)*{_KINDS}(?:[_-]+(?:{_KINDS}|{_PARTS}))*(?!\S)", re.IGNORECASE)
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none""", re.IGNORECASE)
 
 LONG_CHARS, SHORT_CHARS = 200, 70
@@ -118,11 +123,15 @@ def page_blocks(page: str) -> list[Block]:
 
 
 def _boilerplate(name: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element holds no text of the page; a header within the article does."""
+    """Whether an element holds no text of the page; a header within the article does.
+
+    Ids of headings, and of sections within the article, are often made from the heading's words and say nothing."""
     if name in BOILERPLATE or name == "header" and not in_article:
         return True
+    titled = name in HEADINGS or name == "section" and in_article
     return bool(attributes) and (bool(HIDDEN.search(attributes)) or name not in ARTICLE and any(
-        BOILERPLATE_NAME.search(next(filter(None, m.groups()), "")) for m in NAMED.finditer(attributes)))
+        BOILERPLATE_NAME.search(next(filter(None, m.groups()[1:]), "")) for m in NAMED.finditer(attributes)
+        if not (titled and m[1].lower() == "id")))
 
 
 def decided(block: Block) -> bool | None:

@@ -30,3 +30,13 @@ def test_odd_pages(spark):
     assert [got[i].text for i in (1, 2, 5, None)] == [""] * 4
     assert got[3].text == "\n\n".join(["word 😀"] * 30000) and got[3].n_chars == len(got[3].text)
     assert extract_text(df.limit(0)).collect() == []
+
+
+def test_names_made_from_headings():
+    ids = ("related-work", "naval-history", "social-impact", "promotion-criteria", "search")
+    sections = "".join(f'<section id="{i}"><h2 id="{i}">About {i}</h2><p>{LONG}</p></section>' for i in ids)
+    want = [t for i in ids for t in (f"About {i}", LONG.strip())]
+    assert main_text(f"<article>{sections}</article>").split("\n\n") == want
+    assert main_text(f"<div class='no-sidebar'>{sections}</div>").split("\n\n") == want[:-2]
+    for name in ("sidebar", "wp-sidebar-widget", "cookie-notice", "ad-300x250", "x footer__nav", "site-footer", "comments-area"):
+        assert main_text(f"<div class='{name}'>{LONG}</div>") == main_text(f"<div id='{name}'>{LONG}</div>") == "", name
