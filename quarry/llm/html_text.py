@@ -25,9 +25,16 @@ from quarry.sources.tables import read_table
 #: Frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset("""
 the of and to in is that it for was with as on are be this by at from or an not have which but they you
+a i he she we his her him hers my me your our us their them its these those there then than so if no nor all any each some such
+were been being has had having do does did will would can could may might must shall should
+what who whom whose when where why how into onto over under out up down about after before between through during only also
 der die das und ist nicht ein eine zu den von mit sich auf für im dem auch als an werden aus er hat dass sie
-le la les des du de et un une en est que qui dans pour pas sur au par plus ne se ce il
+ich du wir ihr es des einer einem einen eines war waren sind wird wurde wurden haben hatte sein seine ihre bei nach vor über
+unter durch um am zum zur wie wenn aber oder so nur noch kann man
+le la les des du de et un une en est que qui dans pour pas sur au aux par plus ne se ce il
+je tu nous vous elle ils elles son sa ses leur leurs cette ces mais ou où avec sans sont était être avoir ont comme si
 el los las y del que una por con no su para es al lo como más pero sus o
+yo él ella nos se le les un unos unas este esta estos estas ese esa son era fue ser ha han había muy ya si sin sobre entre cuando
 """.split())
 SCAN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>", re.DOTALL)
 #: Elements whose content is not markup; everything up to their end tag is skipped.
@@ -53,7 +60,9 @@ HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none""", re.IGNORECASE)
 
 LONG_CHARS, SHORT_CHARS = 200, 70
-MOST_LINKS, STOP_SHARE = 0.5, 0.25
+MOST_LINKS, FEW_LINKS, STOP_SHARE = 0.5, 0.2, 0.2
+#: Letters of scripts that none of the stop words is written in.
+OTHER_SCRIPT = re.compile("[\u0370-\u1dff\u2e80-\ud7ff\uf900-\ufdff\U00020000-\U0003ffff]")
 
 
 @dataclass
@@ -146,7 +155,8 @@ def decided(block: Block) -> bool | None:
         return None
     if block.article or sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= STOP_SHARE * len(words):
         return True
-    return None if size < LONG_CHARS else False
+    unknown = len(OTHER_SCRIPT.findall(block.text)) > size / 2
+    return True if (size >= LONG_CHARS or unknown) and density <= FEW_LINKS else None
 
 
 def main_text(page: str) -> str:

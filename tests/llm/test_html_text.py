@@ -40,3 +40,12 @@ def test_names_made_from_headings():
     assert main_text(f"<div class='no-sidebar'>{sections}</div>").split("\n\n") == want[:-2]
     for name in ("sidebar", "wp-sidebar-widget", "cookie-notice", "ad-300x250", "x footer__nav", "site-footer", "comments-area"):
         assert main_text(f"<div class='{name}'>{LONG}</div>") == main_text(f"<div id='{name}'>{LONG}</div>") == "", name
+
+
+def test_long_blocks_with_few_stop_words():
+    """Long paragraphs are text in any language; the sentences are made up for the test."""
+    terse = "Old Captain Brown sailed north past grey cliffs, counting gulls, naming stars, eating salted herring, mending torn nets. " * 2
+    russian, chinese = "Старый капитан плыл на север мимо серых скал и считал чаек. " * 4, "老船长向北航行，经过灰色的悬崖，数着海鸥。" * 5
+    menu = "".join(f'<li><a href="/{i}">Section {i}</a></li>' for i in range(9))
+    for text in (terse, russian, chinese):
+        assert main_text(f"<ul>{menu}</ul><div><p>{text}</p></div><ul>{menu}</ul>") == text.strip()
