@@ -19,6 +19,8 @@ from quarry.session import scratch
 from quarry.sources.tables import read_table
 
 TOXIC_FROM = 0.5
+#: The shortest repeated passage that is cut out.
+REPEATED_WORDS = 51
 
 
 def _measured(docs: DataFrame) -> DataFrame:
@@ -38,8 +40,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents without the passages of 400 bytes or more that stand elsewhere too."""
-    return _measured(without_repeats(docs))
+    """Documents without the passages of over 50 words that stand elsewhere too.
+
+    Passages of 400 bytes go as well: words may be long, or not be set apart by spaces."""
+    return _measured(without_repeats(docs, REPEATED_WORDS))
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -204,10 +204,11 @@ def counted_spans(pieces: DataFrame, words: int) -> DataFrame:
         return pd.DataFrame({"part": rows.part, "strings": [s[k].tobytes() for s, k in zip(strings, kept)]})
 
     def covered(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        strings, out = np.frombuffer(b"".join(known.strings), np.uint64), []
+        strings, out = np.sort(np.frombuffer(b"".join(known.strings), np.uint64)), []
         for k1, k2, at, piece in zip(rows.k1, rows.k2, rows["at"], rows.piece):
             codes, begin, end = units(piece, words)
-            good = np.isin(window_hashes(codes, size), strings)
+            hashes = window_hashes(codes, size)
+            good = strings[np.searchsorted(strings[:-1], hashes)] == hashes if len(strings) else np.zeros(len(hashes), bool)
             edges = np.flatnonzero(np.diff(good, prepend=False, append=False))
             out += [(k1, k2, at + int(begin[a]), at + int(end[b + size - 2])) for a, b in zip(edges[::2], edges[1::2])]
         return pd.DataFrame(out, columns=[*TEXT_KEY, "start", "end"])

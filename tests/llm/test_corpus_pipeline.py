@@ -35,3 +35,14 @@ def test_each_decision_takes_effect(spark):
     assert kept["benchmark passages"][5] == docs[5][1] and kept["benchmark passages"][1005] is None
     done = corpus_pipeline.run(spark, base).collect()
     assert {r.doc_id for r in done} == set(kept["benchmark passages"]) and all(r.lossless for r in done)
+
+
+def test_passages_of_short_words(spark):
+    """Passages of 51 words go and those of 50 stay, though both are far shorter than 400 bytes."""
+    rng = random.Random(8)
+    words = lambda n: " ".join("".join(rng.choices("abcdefghij", k=4)) for _ in range(n))
+    long, short, copy = words(51), words(50), words(60)
+    rows = [f"{words(40)} {p} {words(30)}" for p in (long, short) for _ in range(3)] + [f"{long}\n", copy, copy, words(50), "", None]
+    frame = spark.createDataFrame([*enumerate(rows)], "doc_id long, text string").repartition(3)
+    left = {r.doc_id: r.text for r in corpus_pipeline.cut_repeats(spark, frame, "").collect()}
+    assert left == {i: t and t.replace(long, "").replace(copy, "") for i, t in enumerate(rows)}
