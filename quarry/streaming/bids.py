@@ -1,5 +1,5 @@
-"""Streaming jobs over the bid feed: de-duplication with bounded state, a
-day-partitioned restartable file sink, and the watermarked window total."""
+"""Streaming jobs over the bid feed: de-duplication with bounded state and a
+day-partitioned restartable file sink."""
 
 from __future__ import annotations
 
@@ -44,12 +44,3 @@ def start_dedup_sink(bids: DataFrame, out_dir: str, checkpoint: str, available_n
     if available_now:
         w = w.trigger(availableNow=True)
     return w.start(out_dir)
-
-
-def watermark_window_totals(bids: DataFrame, delay: str = "30 minutes") -> DataFrame:
-    """Ten-minute totals; windows are emitted once, when the watermark closes them."""
-    d = bids.withWatermark("bidtime", delay).dropDuplicatesWithinWatermark(["bid_id"])
-    g = d.groupBy(F.window("bidtime", "10 minutes").alias("w")).agg(
-        F.count(F.lit(1)).alias("n_bids"), F.sum("price").alias("sum_price"))
-    return g.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n_bids",
-                    F.col("sum_price").cast("decimal(20,2)"))

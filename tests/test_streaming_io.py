@@ -13,6 +13,7 @@ from quarry.operators import sinks
 from quarry.operators import wordcount as wc
 from quarry.plans import io_jobs
 from quarry.streaming import bids as sb
+from quarry.streaming import closing_windows
 from quarry.streaming import wordcount as sw
 
 UTC = timezone.utc
@@ -139,7 +140,7 @@ def test_watermark_stream_matches_arrival_batches(spark):
     from quarry.plans import arrivals
     from tests.helpers import table_dir
     root = tempfile.mkdtemp(prefix="quarry-wm-")
-    inp, ckpt = os.path.join(root, "in"), os.path.join(root, "ckpt")
+    inp, out, ckpt = (os.path.join(root, x) for x in ("in", "out", "ckpt"))
     t0 = datetime(2026, 3, 2, 10, 0, tzinfo=UTC)
     from decimal import Decimal
     # invented bids in three arrival hours; the third hour brings one bid
@@ -161,18 +162,10 @@ def test_watermark_stream_matches_arrival_batches(spark):
         spark.createDataFrame(rows, sb.BIDS_SCHEMA).coalesce(1).write.parquet(d)
         for f in os.listdir(d):
             os.utime(os.path.join(d, f), (now - 100 + h, now - 100 + h))
-    # a closing event far ahead moves the watermark past every window
-    sentinel = [(0, t0 + timedelta(days=2), None, "1", "S-1", t0 + timedelta(hours=5))]
-    d = os.path.join(inp, "h9")
-    spark.createDataFrame(sentinel, sb.BIDS_SCHEMA).coalesce(1).write.parquet(d)
-    for f in os.listdir(d):
-        os.utime(os.path.join(d, f), (now - 50, now - 50))
-    totals = sb.watermark_window_totals(sb.stream_bids(spark, inp + "/*"))
-    q = (totals.writeStream.outputMode("append").format("memory").queryName("wm_totals")
-         .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
-    q.awaitTermination()
-    got = sorted((r["window_start"], r["n_bids"], r["sum_price"]) for r in spark.table("wm_totals").collect()
-                 if r["window_start"] < (t0 + timedelta(days=1)).replace(tzinfo=None))
+    stream = lambda: closing_windows.start_window_totals(sb.stream_bids(spark, inp + "/*", 2), out, ckpt, 60, drop_all_behind=True)
+    stream().awaitTermination()
+    stream().awaitTermination()
+    got = sorted((r["window_start"], r["n_bids"], r["sum_price"]) for r in closing_windows.window_totals(spark, out).collect())
     base = table_dir(spark, {"bids": (all_rows, sb.BIDS_SCHEMA)})
     want = sorted((r["window_start"], r["n_bids"], r["sum_price"])
                   for r in arrivals.bids_watermark_agg(spark, base).collect())
@@ -292,3 +285,35 @@ def test_late_router_matches_batch_routing(spark):
     assert {"too_late", "late_accepted", "invalid", "on_time"} <= set(want.values())
     acc = routing.accepted_window_totals(spark, out).count()
     assert acc >= 1
+
+
+def test_windows_close_once(spark):
+    from decimal import Decimal
+    root = tempfile.mkdtemp(prefix="quarry-close-")
+    inp, out, ckpt = (os.path.join(root, x) for x in ("in", "out", "ckpt"))
+    t0 = datetime(2026, 3, 2, tzinfo=UTC)
+    at = lambda m: t0 + timedelta(minutes=m)
+    # invented bids in four arrival periods: (id, minute of the bid, price)
+    periods = [[(1, 1, 1), (2, 12, 2), (2, 12, 2), (3, 35, None)],  # watermark 00:05: closes nothing
+               [(4, 3, 4), (5, 45, 5), (1, 1, 1)],                  # 4 still counts; watermark 00:15 closes 00:00
+               [(6, 9, 6), (7, 11, 7), (8, 61, 8)],                 # 6 comes too late; watermark 00:31 closes 00:10
+               [(9, 62, 9)]]
+    now = time.time()
+
+    def offer(numbers):
+        for n in numbers:
+            rows = [(i, at(m), p and Decimal(p), "1", "S-1", at(360 * n + 5)) for i, m, p in periods[n]]
+            d = os.path.join(inp, f"p{n}")
+            spark.createDataFrame(rows, sb.BIDS_SCHEMA).coalesce(1).write.parquet(d)
+            for f in os.listdir(d):
+                os.utime(os.path.join(d, f), (now - 100 + n, now - 100 + n))
+
+    run = lambda files: closing_windows.start_window_totals(sb.stream_bids(spark, inp + "/*", files), out, ckpt).awaitTermination()
+    offer([0, 1, 2])
+    run(2)
+    offer([3])
+    run(2)
+    naive = lambda m: None if m is None else at(m).replace(tzinfo=None)
+    got = {tuple(r) for r in closing_windows.window_totals(spark, out).collect()}
+    assert got == {(naive(a), naive(a + 10), n, total and Decimal(total), naive(by)) for a, n, total, by in [
+        (0, 2, 5, 360), (10, 2, 9, 720), (30, 1, None, None), (40, 1, 5, None), (60, 2, 17, None)]}
