@@ -33,21 +33,39 @@ def parse_envelopes(feed: DataFrame) -> DataFrame:
     return f.withColumn("reason", reason)
 
 
+def typed_messages(feed: DataFrame, *kept: str) -> DataFrame:
+    """Every message with its typed change; ``reason`` says why a message is unreadable and is null for the others.
+
+    ``kept`` names columns of the feed to pass on."""
+    deleted = F.col("j.op") == "d"
+    after = lambda c: F.when(~deleted, F.col(f"j.after.{c}")).alias(c)
+    return parse_envelopes(feed).select(
+        "partition", "offset", F.col("j.source.lsn").alias("lsn"), F.timestamp_millis(F.col("j.ts_ms")).alias("ts"),
+        F.col("j.op").alias("op"), F.when(deleted, F.col("j.before.id")).otherwise(F.col("j.after.id")).alias("id"),
+        after("name"), after("description"), after("weight"),
+        F.when(~deleted, F.col("j.after.price")).cast("decimal(10,2)").alias("price"), "reason", *kept)
+
+
+def split_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed changes, and the unreadable messages with the reason."""
+    return messages.where(F.col("reason").isNull()).drop("reason"), \
+        messages.where(F.col("reason").isNotNull()).select("partition", "offset", "reason")
+
+
 def normalize(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the feed into typed changes and a quarantine of unreadable messages."""
-    parsed = parse_envelopes(feed)
-    is_del = F.col("j.op") == "d"
-
-    def after(c):
-        return F.when(is_del, F.lit(None)).otherwise(F.col(f"j.after.{c}"))
-    good = parsed.where(F.col("reason").isNull()).select(
-        "partition", "offset", F.col("j.source.lsn").alias("lsn"),
-        F.timestamp_millis(F.col("j.ts_ms")).alias("ts"), F.col("j.op").alias("op"),
-        F.when(is_del, F.col("j.before.id")).otherwise(F.col("j.after.id")).alias("id"),
-        after("name").alias("name"), after("description").alias("description"),
-        after("weight").alias("weight"), after("price").cast("decimal(10,2)").alias("price"))
-    bad = parsed.where(F.col("reason").isNotNull()).select("partition", "offset", "reason")
-    return good, bad
+    return split_messages(typed_messages(feed))
+
+
+def store_messages(feed: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write the feed as two tables, ``readable=true`` and the quarantine ``readable=false``, in one pass.
+
+    The tables are divided by the week in which a message came in."""
+    messages = typed_messages(feed, "ingested_at").withColumns(
+        {"readable": F.col("reason").isNull(), "week": F.to_date(F.date_trunc("week", "ingested_at"))})
+    messages.drop("ingested_at").write.partitionBy("readable", "week").parquet(folder)
+    good, bad = split_messages(feed.sparkSession.read.schema(messages.drop("ingested_at").schema).parquet(folder))
+    return good.drop("readable"), bad
 
 
 def apply_changes(current: DataFrame | None, changes: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import sequence as seq
 from quarry.plans.bids import with_supplier
-from quarry.plans.changelog import PRODUCTS_UPSERT_SQL, products_upsert
+from quarry.plans.changelog import PRODUCTS_UPSERT_SQL, current_products
 from quarry.sources.tables import read_table
 
 MIN = 60 * 1000 * 1000
@@ -96,7 +96,7 @@ def supplier_inactivity(spark: SparkSession, base_dir: str) -> DataFrame:
 def bids_enrich_products(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every bid with the current product's name and list price (lookup join)."""
     b = read_table(spark, base_dir, "bids").dropDuplicates(["bid_id"])
-    p = products_upsert(spark, base_dir).select(F.col("id").cast("string").alias("item"),
+    p = current_products(spark, base_dir).select(F.col("id").cast("string").alias("item"),
                                                 F.col("name").alias("product_name"),
                                                 F.col("price").alias("list_price"))
     j = b.join(p, "item", "left")

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import changelog as cl
+from quarry.operators.stored_table import StoredTable
 from quarry.plans.bids import bids_unique
+from quarry.session import scratch
 from quarry.sources.tables import read_table
 
 SNAPSHOT_AT = "2026-03-15 00:00:00"
@@ -19,19 +21,32 @@ def changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return good
 
 
+def _stored_messages(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    return cl.store_messages(read_table(spark, base_dir, "product_changes"), scratch(spark, "product-messages"))
+
+
 def cdc_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Unreadable messages with partition, offset and reason."""
-    _, bad = cl.normalize(read_table(spark, base_dir, "product_changes"))
-    return bad
+    """The quarantine table: unreadable messages with partition, offset and reason."""
+    return _stored_messages(spark, base_dir)[1]
 
 
 def cdc_normalize(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One typed change per readable message."""
-    return changes(spark, base_dir)
+    """One typed change per readable message; the others go to a quarantine table."""
+    return _stored_messages(spark, base_dir)[0].drop("week")
 
 
 def products_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The current products table after applying the whole feed."""
+    """The stored products table after merging the feed week by week."""
+    good, _ = _stored_messages(spark, base_dir)
+    table = StoredTable(spark, scratch(spark, "products"))
+    for (week,) in good.select("week").distinct().orderBy("week").collect():
+        table.merge(good.where(F.col("week").eqNullSafe(F.lit(week))).drop("week"), "id", cl.CHANGE_ORDER)
+    state = table.read()
+    return cl.present_products(good if state is None else state)
+
+
+def current_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current products, computed from the whole feed at once."""
     return cl.present_products(cl.apply_changes(None, changes(spark, base_dir)))
 
 
