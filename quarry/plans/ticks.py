@@ -2,10 +2,8 @@
 three strictly rising ticks within ten seconds, and price jumps not
 followed by a lower price within a minute.
 
-Patterns are decomposed into short runs: every non-down (or non-rising)
-row opens a group that holds the run following it.  Group ids come from a
-range-partitioned running count, so a symbol with a tenth of all ticks is
-still scanned by many tasks, and each pattern is matched inside its run.
+Both sequences are row patterns (``quarry.operators.row_patterns``), searched in short
+stretches, so a symbol with a tenth of all ticks is still scanned by many tasks.
 """
 
 from __future__ import annotations
@@ -14,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import sequence as seq
+from quarry.operators.row_patterns import match_rows
 from quarry.sources.tables import read_table
 
 SEC = 1_000_000
@@ -29,49 +28,24 @@ def tick_order() -> list:
     return [F.col("rowtime"), F.col("price"), F.col("tax")]
 
 
-def _runs(df: DataFrame, step: str) -> DataFrame:
-    """Add ``grp``: rows where ``step`` is false open a new group."""
-    n = seq.neighbours(df, ["symbol"], tick_order(), ["price", "rowtime"])
-    flag = F.coalesce(F.expr(step), F.lit(False))
-    n = n.withColumn("is_step", flag).withColumn("opens", F.when(flag, 0).otherwise(1))
-    return seq.running_aggregates(n, ["symbol"], tick_order(), {"grp": "opens"}, count_out=None)
-
-
 def ticks_v_shape(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Start row, one or more falling rows (greedy), then a rise above the bottom."""
-    r = _runs(ticks_unique(spark, base_dir), "price < prev_price")
-    key = F.struct(*tick_order())
-    g = r.groupBy("symbol", "grp").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min_by(F.struct("rowtime", "price"), key).alias("s"),
-        F.max_by(F.struct("rowtime", "price", "next_rowtime", "next_price"), key).alias("b"))
-    m = g.where((F.col("n") >= 2) & (F.col("b.next_price") > F.col("b.price")))
-    return m.select("symbol", F.col("s.rowtime").alias("start_ts"), F.col("b.rowtime").alias("bottom_ts"),
-                    F.col("b.next_rowtime").alias("end_ts"), F.col("s.price").alias("start_price"),
-                    F.col("b.price").alias("bottom_price"), F.col("b.next_price").alias("end_price"))
+    """Start row, one or more falling rows (greedy), then a rise above the bottom, which may start the next V."""
+    return match_rows(
+        ticks_unique(spark, base_dir), ["symbol"], ["rowtime", "price", "tax"], "START DOWN+ UP",
+        {"DOWN": "price < prev_price", "UP": "price > prev_price"},
+        {"start_ts": ("START", "first", "rowtime"), "bottom_ts": ("DOWN", "last", "rowtime"), "end_ts": ("UP", "last", "rowtime"),
+         "start_price": ("START", "first", "price"), "bottom_price": ("DOWN", "last", "price"), "end_price": ("UP", "last", "price")},
+        look=["price"], skip=("to last", "UP"))
 
 
 def ticks_rise_sequence(spark: SparkSession, base_dir: str) -> DataFrame:
     """Three consecutive strictly rising ticks within ten seconds; matches never overlap."""
-    r = _runs(ticks_unique(spark, base_dir), "price > prev_price")
-    g = r.groupBy("symbol", "grp").agg(F.array_sort(F.collect_list(F.struct(
-        F.col("rowtime"), F.col("price"), F.coalesce(F.col("tax"), F.lit(-(1 << 62))).alias("tx"),
-        F.col("tax").isNotNull().alias("has_tax")))).alias("rows"))
-    rows = F.col("rows")
-    n = F.size(rows)
-    init = F.struct(F.lit(0).alias("nxt"), F.array().cast("array<int>").alias("hits"))
-
-    def step(acc, k):
-        ok = (k >= acc["nxt"]) & ((F.unix_micros(rows[k + 2]["rowtime"]) - F.unix_micros(rows[k]["rowtime"]))
-                                  <= 10 * SEC)
-        return F.when(ok, F.struct((k + 3).alias("nxt"), F.array_append(acc["hits"], k).alias("hits"))) \
-                .otherwise(acc)
-    picks = F.aggregate(F.sequence(F.lit(0), n - 3), init, step)["hits"]
-    m = g.where(n >= 3).select("symbol", "rows", F.explode(picks).alias("k"))
-    return m.select("symbol", F.col("rows")[F.col("k")]["rowtime"].alias("start_ts"),
-                    F.col("rows")[F.col("k") + 2]["rowtime"].alias("end_ts"),
-                    F.col("rows")[F.col("k")]["price"].alias("start_price"),
-                    F.col("rows")[F.col("k") + 2]["price"].alias("end_price"))
+    return match_rows(
+        ticks_unique(spark, base_dir), ["symbol"], ["rowtime", "price", "tax"], "LOW MIDDLE HIGH",
+        {"MIDDLE": "price > prev_price", "HIGH": "price > prev_price"},
+        {"start_ts": ("LOW", "first", "rowtime"), "end_ts": ("HIGH", "last", "rowtime"),
+         "start_price": ("LOW", "first", "price"), "end_price": ("HIGH", "last", "price")},
+        look=["price"], within=("rowtime", 10 * SEC))
 
 
 def ticks_jump_without_drop(spark: SparkSession, base_dir: str) -> DataFrame:
