@@ -221,6 +221,60 @@ def triangles(pairs: DataFrame) -> DataFrame:
     return closed.select(arr[0].alias("a"), arr[1].alias("b"), arr[2].alias("c"))
 
 
+#: Open shapes of three vertices by what their middle vertex has: outgoing (o), incoming (i) and mutual (m) edges.
+OPEN_TRIADS = {"oo": "021D", "ii": "021U", "io": "021C", "im": "111D", "mo": "111U", "mm": "201"}
+#: One-way and mutual pairs of each shape with two or three linked pairs.
+LINKED_PAIRS = {"021D": (2, 0), "021U": (2, 0), "021C": (2, 0), "111D": (1, 1), "111U": (1, 1), "201": (0, 2), "030T": (3, 0),
+                "030C": (3, 0), "120D": (2, 1), "120U": (2, 1), "120C": (2, 1), "210": (1, 2), "300": (0, 3)}
+
+
+def _triangle_shape(ab: str, ac: str, bc: str) -> tuple[str, list[str]]:
+    """The name of a triangle and, for each corner, its two edges; ``o`` means first to second vertex."""
+    turned = {"o": "i", "i": "o", "m": "m"}
+    corners = ["".join(sorted(x)).replace("om", "mo") for x in (ab + ac, turned[ab] + bc, turned[ac] + turned[bc])]
+    mutual = (ab + ac + bc).count("m")
+    if mutual > 1:
+        return {2: "210", 3: "300"}[mutual], corners
+    if mutual:
+        return {"oo": "120D", "ii": "120U", "io": "120C"}[next(c for c in corners if "m" not in c)], corners
+    return "030C" if corners == ["io"] * 3 else "030T", corners
+
+
+def triad_census(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """How many sets of three vertices form each of the 16 directed shapes.
+
+    Only triangles are listed.  Open shapes are counted from the degrees of their middle
+    vertices, less what triangles contribute; shapes with one linked pair or none follow
+    from the number of vertices.  ``edges`` holds each ``src, dst`` once and no loops."""
+    forth = F.when(F.col("src") < F.col("dst"), 1).otherwise(2)
+    pairs = edges.groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).agg(F.sum(forth).alias("ways"))
+    kind = F.element_at(F.array(*map(F.lit, "oim")), F.col("ways").cast("int"))
+    pairs = cut_lineage(pairs.select("a", "b", kind.alias("kind")))
+    ends = pairs.select(F.col("a").alias("id"), "kind").unionByName(
+        pairs.select(F.col("b").alias("id"), F.translate("kind", "oi", "io").alias("kind")))
+    o, i, m = (F.count_if(F.col("kind") == k).alias(k) for k in "oim")
+    two = lambda c: F.sum(F.expr(f"{c} * ({c} - 1) div 2"))
+    middle = ends.groupBy("id").agg(o, i, m).agg(
+        two("o").alias("oo"), two("i").alias("ii"), two("m").alias("mm"), F.sum(F.expr("i * o")).alias("io"),
+        F.sum(F.expr("i * m")).alias("im"), F.sum(F.expr("m * o")).alias("mo")).first().asDict()
+    counts = {name: middle[edges_] or 0 for edges_, name in OPEN_TRIADS.items()} | dict.fromkeys(
+        ("030T", "030C", "120D", "120U", "120C", "210", "300"), 0)
+    side = lambda x, y, name: pairs.select(F.col("a").alias(x), F.col("b").alias(y), F.col("kind").alias(name))
+    closed = triangles(pairs.select("a", "b")).join(side("a", "b", "ab"), ["a", "b"]).join(side("a", "c", "ac"), ["a", "c"]) \
+        .join(side("b", "c", "bc"), ["b", "c"])
+    for ab, ac, bc, n in closed.groupBy("ab", "ac", "bc").count().collect():
+        name, corners = _triangle_shape(ab, ac, bc)
+        counts[name] += n
+        for corner in corners:
+            counts[OPEN_TRIADS[corner]] -= n
+    v = vertices.count()
+    linked = {k: n for k, n in pairs.groupBy((F.col("kind") == "m").alias("mutual")).count().collect()}
+    for name, mutual in (("012", False), ("102", True)):
+        counts[name] = linked.get(mutual, 0) * max(0, v - 2) - sum(counts[t] * LINKED_PAIRS[t][mutual] for t in LINKED_PAIRS)
+    counts["003"] = v * (v - 1) * (v - 2) // 6 - sum(counts.values())
+    return vertices.sparkSession.createDataFrame(sorted(counts.items()), "triad string, n long")
+
+
 def neighbourhood_similarity(pairs: DataFrame, min_shared: int = 2, min_jaccard: float = 0.3) -> DataFrame:
     """Vertex pairs with at least ``min_shared`` common neighbours and Jaccard
     at least ``min_jaccard``, found by exact prefix filtering.

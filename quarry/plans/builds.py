@@ -8,9 +8,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.sequence import join_null_safe
+from quarry.operators.line_diff import line_diffs
+from quarry.operators.sequence import join_null_safe, neighbours
+from quarry.session import cut_lineage
 from quarry.sources.tables import read_table
 
+HOUR = 3600 * 1_000_000
 ANSI = "\\x1B\\[[0-9;]*m"
 DIAGNOSTIC = "(?s)^\\[(error|warn)\\] (.+?):([0-9]+):([0-9]+): (.*)$"
 XML_ROOT = "scapegoat"
@@ -290,3 +293,70 @@ SELECT r.run_id, l.report_id, date_trunc('hour', r.started_at) AS window_start,
 FROM runs r JOIN lint_reports l ON r.run_id = l.run_id
  AND date_trunc('hour', r.started_at) = date_trunc('hour', l.generated_at)
 """
+
+
+def run_lint_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether static analysis looked at a run within its first hour; null if a report without run id may be about it."""
+    runs = read_table(spark, base_dir, "runs").select("run_id", F.unix_micros("started_at").alias("start"))
+    reports = read_table(spark, base_dir, "lint_reports").select("run_id", F.unix_micros("generated_at").alias("at"))
+    own = runs.join(reports, "run_id").where((F.col("at") >= F.col("start")) & (F.col("at") <= F.col("start") + HOUR)) \
+        .groupBy("run_id").agg(F.count(F.lit(1)).alias("n_reports"))
+    # An hour from the start ends in the next clock hour, so the last nameless report of one
+    # clock hour and the first of the next say whether there is any in between.
+    nameless = reports.where("run_id is null").groupBy(F.floor(F.col("at") / HOUR).alias("hour")).agg(
+        F.max("at").alias("last"), F.min("at").alias("first"))
+    runs = runs.withColumn("hour", F.floor(F.col("start") / HOUR)) \
+        .join(nameless.select("hour", "last"), "hour", "left") \
+        .join(nameless.select((F.col("hour") - 1).alias("hour"), "first"), "hour", "left") \
+        .join(own, "run_id", "left")
+    unknown = F.coalesce(F.col("last") >= F.col("start"), F.lit(False)) | F.coalesce(F.col("first") <= F.col("start") + HOUR, F.lit(False))
+    return runs.select("run_id", F.coalesce("n_reports", F.lit(0)).cast("long").alias("n_reports"),
+                       F.when(F.col("n_reports") > 0, True).when(~unknown, False).alias("linted"))
+
+
+def earlier_tries(runs: DataFrame, logs: DataFrame) -> DataFrame:
+    """``run_id, previous_run_id`` of every run with a log and the one before it by the same person for the same task."""
+    keys = ["submitted_by", "framework", "model", "task"]
+    logged = runs.join(logs.select("run_id").distinct(), "run_id", "left_semi").withColumn("framework", _framework())
+    placed = neighbours(logged.select(*keys, "started_at", "run_id"), keys, [F.col("started_at"), F.col("run_id")], ["run_id"])
+    return placed.where("prev_run_id is not null").select("run_id", F.col("prev_run_id").alias("previous_run_id"))
+
+
+def run_repair_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Compiler errors that each further try fixed, kept or made."""
+    logs = read_table(spark, base_dir, "build_logs")
+    tries = cut_lineage(earlier_tries(read_table(spark, base_dir, "runs"), logs))
+    errors = diagnostics(logs).where("level = 'error'").select("run_id", "message").distinct()
+    later = tries.join(errors, "run_id").select("run_id", "previous_run_id", "message", F.lit(1).alias("side"))
+    earlier = tries.join(errors.withColumnRenamed("run_id", "previous_run_id"), "previous_run_id") \
+        .select("run_id", "previous_run_id", "message", F.lit(2).alias("side"))
+    change = F.element_at(F.array(*map(F.lit, ("new", "fixed", "kept"))), F.sum("side").cast("int"))
+    return later.unionByName(earlier).groupBy("run_id", "previous_run_id", "message").agg(change.alias("change"))
+
+
+def run_log_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The console log of each further try, line by line against the log of the try before."""
+    logs = read_table(spark, base_dir, "build_logs")
+    tries = cut_lineage(earlier_tries(read_table(spark, base_dir, "runs"), logs))
+    lines = clean_log_lines(logs).dropDuplicates(["run_id", "seq"]).select("run_id", "seq", F.col("clean").alias("line"))
+    earlier = tries.join(lines.withColumnRenamed("run_id", "previous_run_id"), "previous_run_id")
+    return line_diffs(earlier, tries.join(lines, "run_id"), ["run_id", "previous_run_id"])
+
+
+RUN_LINT_COVERAGE_SQL = """
+SELECT r.run_id, count(l.report_id) FILTER (l.run_id = r.run_id)::BIGINT AS n_reports,
+       CASE WHEN count(l.report_id) FILTER (l.run_id = r.run_id) > 0 THEN true
+            WHEN count(l.report_id) FILTER (l.run_id IS NULL) = 0 THEN false END AS linted
+FROM runs r LEFT JOIN lint_reports l ON l.generated_at BETWEEN r.started_at AND r.started_at + INTERVAL 1 HOUR
+GROUP BY r.run_id
+"""
+
+RUN_REPAIR_CHANGES_SQL = f"""
+WITH d AS ({BUILD_DIAGNOSTICS_SQL}), e AS (SELECT DISTINCT run_id, message FROM d WHERE level = 'error'),
+t AS (SELECT run_id, lag(run_id) OVER (PARTITION BY submitted_by, lower(trim(framework)), model, task ORDER BY started_at, run_id)
+             AS previous_run_id FROM runs WHERE run_id IN (SELECT run_id FROM build_logs)),
+b AS (SELECT t.*, message, 1 AS side FROM t JOIN e USING (run_id) UNION ALL
+      SELECT t.*, message, 2 FROM t JOIN e ON e.run_id = t.previous_run_id)
+SELECT run_id, previous_run_id, message, CASE sum(side) WHEN 1 THEN 'new' WHEN 2 THEN 'fixed' ELSE 'kept' END AS change
+FROM b WHERE previous_run_id IS NOT NULL GROUP BY ALL
+"""
