@@ -124,8 +124,10 @@ class PieceCodec:
             fine &= ~dropped(keys, left.astype(np.uint64), right.astype(np.uint64), self.limit)
         return np.where(fine, self.pair_ranks[at], NEVER)
 
-    def cut_alike(self, words: list[str], keys: np.ndarray) -> Iterator[tuple[str, np.ndarray]]:
-        """The pieces of many words of one length; a character without a piece is ``-1 -`` its code point."""
+    def cut_alike(self, words: list[str], keys: np.ndarray) -> Iterator[tuple[list[str], np.ndarray]]:
+        """Words of one length with their pieces, one row a word, in blocks of words with equally many pieces.
+
+        A character without a piece is ``-1 -`` its code point."""
         points = np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.uint32).reshape(len(words), -1)
         parts, rows = self.char_ids[np.where(points == 32, ord(SPACE), points)], np.arange(len(words))
         ranks = self._ranks(parts[:, :-1], parts[:, 1:], keys[:, None])
@@ -133,7 +135,8 @@ class PieceCodec:
             best = ranks.argmin(1) if ranks.shape[1] else np.zeros(len(rows), dtype=np.int64)
             rank = ranks[np.arange(len(rows)), best] if ranks.shape[1] else np.full(len(rows), NEVER)
             ended = rank == NEVER
-            yield from ((words[r], p) for r, p in zip(rows[ended].tolist(), parts[ended]))
+            if ended.any():
+                yield [words[r] for r in rows[ended].tolist()], parts[ended]
             going = np.flatnonzero(~ended)
             rows, keys, best, rank, parts, ranks = (x[going] for x in (rows, keys, best, rank, parts, ranks))
             if not len(rows):
@@ -161,15 +164,16 @@ class PieceCodec:
         for length, words in lengths.items():
             keys = [zlib.crc32(w.encode(), salt) for w in words]
             if length > LONGEST_IN_MATRIX:
-                cuts = ((w, np.array([self.ids.get(p, -1 - ord(p[0])) for p in self.cut(w.replace(" ", SPACE), k)],
-                                     dtype=np.int32)) for w, k in zip(words, keys))
+                cuts = (([w], np.array([[self.ids.get(p, -1 - ord(p[0])) for p in self.cut(w.replace(" ", SPACE), k)]],
+                                       dtype=np.int32)) for w, k in zip(words, keys))
             else:
                 cuts = self.cut_alike(words, np.array(keys, dtype=np.uint64))
-            for word, ids in cuts:
-                if ids.min() < 0:
-                    ids = np.array([i for p in ids.tolist() for i in ([p] if p >= 0 else self._bytes_of(chr(-1 - p)))],
-                                   dtype=np.int32)
-                known[word] = ids.tobytes()
+            for alike, ids in cuts:
+                held, size = ids.tobytes(), 4 * ids.shape[1]
+                known.update(zip(alike, (held[i:i + size] for i in range(0, len(held), size))))
+                for row in np.flatnonzero(ids.min(1) < 0).tolist():
+                    known[alike[row]] = np.array(
+                        [i for p in ids[row].tolist() for i in ([p] if p >= 0 else self._bytes_of(chr(-1 - p)))], dtype=np.int32).tobytes()
 
     def encode_all(self, texts: list[str | None]) -> Iterator[np.ndarray | None]:
         """Piece ids of each text (null for null); as usual for these models, a space is put before a text."""
@@ -220,19 +224,31 @@ class Pieces:
         with open(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
             model = spark.sparkContext.broadcast(f.read())
 
+        def encoded(batches: Iterator[pd.Series]) -> Iterator[list[tuple[str | None, np.ndarray | None]]]:
+            """Texts with their pieces, in parts of bounded size."""
+            codec, part, size = _codec(model.value, dropout, seed), [], 0
+            for texts in batches:
+                texts = [t if isinstance(t, str) else None for t in texts]
+                for text, ids in zip(texts, codec.encode_all(texts)):
+                    part.append((text, ids))
+                    size += len(text or "")
+                    if size >= CHUNK_CHARS:
+                        yield part
+                        part, size = [], 0
+                yield part
+                part, size = [], 0
+
         @F.pandas_udf("array<int>")
         def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            for texts in batches:
-                codec = _codec(model.value, dropout, seed)
-                yield pd.Series([*codec.encode_all([t if isinstance(t, str) else None for t in texts])], dtype=object)
+            for part in encoded(batches):
+                yield pd.Series([ids for _, ids in part], dtype=object)
 
         @F.pandas_udf("piece_ids array<int>, lossless boolean")
         def checked(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-            for texts in batches:
-                codec, rows = _codec(model.value, dropout, seed), []
-                for text, ids in zip(texts, codec.encode_all([t if isinstance(t, str) else None for t in texts])):
-                    rows.append((ids, ids is None or codec.decode(ids) == text))
-                yield pd.DataFrame(rows, columns=["piece_ids", "lossless"])
+            codec = _codec(model.value, dropout, seed)
+            for part in encoded(batches):
+                yield pd.DataFrame([(ids, ids is None or codec.decode(ids) == text) for text, ids in part],
+                                   columns=["piece_ids", "lossless"])
 
         @F.pandas_udf("string")
         def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
