@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pickle
 import zlib
 from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pandas as pd
@@ -36,20 +38,43 @@ def as_bytes(text: str | None) -> bytes:
     return text.encode("utf-8", "surrogatepass") if isinstance(text, str) else b""
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, columns: list[str], features: Callable[[str | None], np.ndarray],
-                    most_rows: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """Features and label columns of up to ``most_rows`` labelled documents, chosen by a hash of their id.
+def _sample(docs: DataFrame, labels: DataFrame, columns: list[str], features: Callable[[str | None], np.ndarray],
+            most_rows: int) -> DataFrame:
+    """``place`` (a hash of the id), ``slots`` and the label columns of up to ``most_rows`` labelled documents.
 
-    Features are computed where the documents are; the driver gets slots only.
     A document with several label rows takes the largest label of each column."""
     known = labels.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(*[F.max(c).cast("int").alias(c) for c in columns]) \
         .dropna().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
-    rows = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").drop("doc_id")
+    rows = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
 
     def slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"slots": [features(t) for t in batch.pop("text")], **batch})
 
-    schema = "slots array<int>, " + ", ".join(f"{c} int" for c in columns)
-    found = rows.select("text", *columns).mapInPandas(slots, schema).toPandas()
+    return rows.select("text", F.xxhash64("doc_id").alias("place"), *columns).mapInPandas(
+        slots, "slots array<int>, place long, " + ", ".join(f"{c} int" for c in columns))
+
+
+def _as_arrays(found: pd.DataFrame, columns: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
     return list(found.slots), found[columns].to_numpy(dtype=np.float64).reshape(-1, len(columns))
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, columns: list[str], features: Callable[[str | None], np.ndarray],
+                    most_rows: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Features and label columns of up to ``most_rows`` labelled documents, chosen by a hash of their id.
+
+    Features are computed where the documents are; the driver gets slots only."""
+    return _as_arrays(_sample(docs, labels, columns, features, most_rows).drop("place").toPandas(), columns)
+
+
+def fitted_on_sample(docs: DataFrame, labels: DataFrame, columns: list[str], features: Callable[[str | None], np.ndarray],
+                     most_rows: int, fit: Callable[[list[np.ndarray], np.ndarray], Any]) -> Any:
+    """What ``fit`` makes of the sample.  It runs in one task, so the driver gets the model and no rows."""
+    def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = [b for b in batches if len(b)]
+        if found:
+            yield pd.DataFrame({"model": [pickle.dumps(fit(*_as_arrays(pd.concat(found).sort_values("place"), columns)))]})
+
+    rows = _sample(docs, labels, columns, features, most_rows).repartition(1)
+    model = rows.mapInPandas(train, "model binary").collect()
+    return pickle.loads(model[0].model) if model else fit([], np.zeros((0, len(columns))))

@@ -10,19 +10,20 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.text_features import LETTERS, SLOTS, SlotCache, as_bytes, labelled_sample
+from quarry.llm.text_features import LETTERS, SLOTS, SlotCache, as_bytes, fitted_on_sample
 from quarry.session import ship_package
 from quarry.sources.tables import read_table
 
 SAMPLE_ROWS = 12_000
 BEGINNING = 5
-#: Training works on so many texts at a time, which bounds the driver's memory.
+#: Training works on so many texts at a time, which bounds its memory.
 BLOCK = 512
 _words, _beginnings = SlotCache(b"word"), SlotCache(b"beginning")
 
@@ -123,7 +124,7 @@ def fit_chain(rows: list[np.ndarray], labels: np.ndarray, categories: list[str],
 def train(docs: DataFrame, labels: DataFrame, categories: list[str], most_rows: int = SAMPLE_ROWS) -> Chain:
     """A chain for 0/1 label columns, from at most ``most_rows`` labelled documents."""
     ship_package(docs.sparkSession)
-    return fit_chain(*labelled_sample(docs, labels, categories, features, most_rows), categories)
+    return fitted_on_sample(docs, labels, categories, features, most_rows, partial(fit_chain, categories=categories))
 
 
 def category_probabilities(docs: DataFrame, chain: Chain) -> DataFrame:

@@ -41,7 +41,7 @@ def test_matrix_and_agenda_cut_alike(model):
     codec = PieceCodec(model, 0.2, 5)
     for word in [" international", "unverständlich", "x漢y", "aaaaaaaaaaaaaaaaaaaa", "の", " thereofandthat"]:
         for key in range(20):
-            (_, got), = codec.cut_alike([word], codec_keys(key))
+            (_, (got,)), = codec.cut_alike([word], codec_keys(key))
             assert [codec.ids.get(p, -1 - ord(p[0])) for p in codec.cut(word.replace(" ", "▁"), key)] == got.tolist()
 
 
