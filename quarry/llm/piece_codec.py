@@ -34,7 +34,7 @@ VARIANTS = 4
 DROPOUT = 0.1
 LONGEST_IN_MATRIX = 32
 #: Texts of so many characters are cut up at a time.
-CHUNK_CHARS = 1_000_000
+CHUNK_CHARS = 3_000_000
 NEVER = np.iinfo(np.int32).max
 
 
@@ -54,7 +54,7 @@ def dropped(key, left, right, limit: int):
 class PieceCodec:
     """Encoder and decoder for the pieces of a SentencePiece BPE model."""
 
-    def __init__(self, model: bytes, dropout: float = 0.0, seed: int = 0, most_words: int = 400_000):
+    def __init__(self, model: bytes, dropout: float = 0.0, seed: int = 0, most_words: int = 800_000):
         from sentencepiece import SentencePieceProcessor
 
         pieces = SentencePieceProcessor(model_proto=model)
