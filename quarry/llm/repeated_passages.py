@@ -326,8 +326,10 @@ def without_repeats(docs: DataFrame, words: int = 0) -> DataFrame:
             yield pd.Series([t if s is None or t is None else cut(as_bytes(t), s)[0].decode("utf-8", "ignore")
                              for t, s in zip(texts, spans)], dtype=object)
 
-    names = [F.col(c) if c != "text" else left_over("text", "spans").alias("text") for c in docs.columns]
-    return _with_spans(docs, words).select(*names)
+    # The columns of ``docs`` travel in a struct, so none can clash with those used here.
+    whole = docs.select("text", F.struct(*docs.columns).alias("doc"))
+    names = [F.col("doc")[c].alias(c) if c != "text" else left_over("text", "spans").alias("text") for c in docs.columns]
+    return _with_spans(whole, words).select(*names)
 
 
 def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:

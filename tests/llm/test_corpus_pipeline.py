@@ -46,3 +46,20 @@ def test_passages_of_short_words(spark):
     frame = spark.createDataFrame([*enumerate(rows)], "doc_id long, text string").repartition(3)
     left = {r.doc_id: r.text for r in corpus_pipeline.cut_repeats(spark, frame, "").collect()}
     assert left == {i: t and t.replace(long, "").replace(copy, "") for i, t in enumerate(rows)}
+
+
+def test_columns_of_any_name_stay(spark):
+    names = ["k1", "k2", "spans", "leak", "toxicity", "score", "doc"]
+    passage = " ".join(f"w{i}" for i in range(60))
+    rows = [(i, f"start{i} {passage} end{i}", *(f"{n}{i}" for n in names)) for i in range(3)]
+    base = table_dir(spark, {"documents": (rows, "doc_id long, text string, " + ", ".join(f"{n} string" for n in names)),
+                             "labels": ([(0, 1, 0)], "doc_id long, quality int, toxic int"),
+                             "benchmark": ([(1, "start1 end1")], "item_id long, text string")})
+    docs = spark.read.parquet(f"{base}/documents.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        if name != "near-copies":
+            docs = stage(spark, docs, base)
+    got = {r.doc_id: tuple(r)[2:] for r in docs.collect()}
+    assert docs.columns == ["doc_id", "text", *names] and got == {r[0]: r[2:] for r in rows}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        assert stage(spark, docs.limit(0), base).collect() == []
