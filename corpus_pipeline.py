@@ -28,10 +28,15 @@ def _measured(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """The text, and all columns in a struct, where what a stage adds can't clash with them."""
+    return docs.select("text", F.struct(*docs.columns).alias("doc"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that the classifier chain, trained on the label table, does not find toxic."""
     chain = train(docs, junk_and_toxic(read_table(spark, base_dir, "labels")), ["junk", "toxic"])
-    return category_probabilities(docs, chain).where(F.col("toxicity.toxic") < TOXIC_FROM).select(*docs.columns)
+    return category_probabilities(_packed(docs), chain).where(F.col("toxicity.toxic") < TOXIC_FROM).select("doc.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -48,8 +53,9 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents without runs of ten words that stand in a benchmark item."""
-    found = find_leaks(docs, read_table(spark, base_dir, "benchmark"))
-    return _measured(found.withColumn("text", F.coalesce("leak.kept_text", "text")).select(*docs.columns))
+    found = find_leaks(_packed(docs), read_table(spark, base_dir, "benchmark"))
+    kept = F.coalesce("leak.kept_text", "text").alias("text")
+    return _measured(found.select(*[kept if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns]))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -130,9 +130,10 @@ def _merge_counts(state_dir: str, batch_counts_fn, emit=None):
 
 
 def rolling_word_count(lines: DataFrame, out_dir: str, state_dir: str, checkpoint: str,
-                       profile: str = "lower_whitespace", available_now: bool = True):
+                       profile: str = "lower_whitespace", available_now: bool = True, tuples: bool = False):
     """Running count per word across the whole stream; every occurrence
-    appends one ``word,count`` line (CSV quoting) to ``out_dir``.
+    appends one ``word,count`` line (CSV quoting) to ``out_dir``, or with
+    ``tuples`` one text line ``(word,count)``.
 
     A word seen ``p`` times before a batch and ``n`` times in it emits the
     counts p+1 .. p+n, expanded in bounded chunks so a frequent word is
@@ -157,6 +158,10 @@ def rolling_word_count(lines: DataFrame, out_dir: str, state_dir: str, checkpoin
         hi = p + F.least(n, (F.col("_c") + 1) * EXPAND_CHUNK)
         updates = chunks.select("value", F.explode(F.sequence(lo, hi)).alias("count"))
         tmp = os.path.join(out_dir, f"_tmp-{batch_id}-{uuid.uuid4().hex[:8]}")
+        if tuples:
+            updates.select(F.concat(F.lit("("), "value", F.lit(","), "count", F.lit(")"))).write.text(tmp)
+            files.rename(spark, tmp, final)
+            return
         (updates.write.option("emptyValue", '""').option("nullValue", NULL_MARK)
          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(tmp))
         files.rename(spark, tmp, final)
@@ -178,6 +183,16 @@ def read_updates(spark: SparkSession, out_dir: str) -> DataFrame:
             .csv([os.path.join(out_dir, n) for n in names]))
 
 
+def read_tuple_updates(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The ``(word,count)`` lines written by ``rolling_word_count`` with ``tuples`` (published batches only)."""
+    names = [n for n in files.list_names(spark, out_dir) if n.startswith("batch=")]
+    if not names:
+        return spark.createDataFrame([], "value string, count long")
+    part = lambda i: F.regexp_extract("value", r"^\((.*),(\d+)\)$", i)
+    lines = spark.read.text([os.path.join(out_dir, n) for n in names])
+    return lines.select(part(1).alias("value"), part(2).cast("long").alias("count"))
+
+
 def blocked_word_count(lines: DataFrame, rules_path: str, state_dir: str, checkpoint: str,
                        available_now: bool = True):
     """Word count that withholds words on the block list active when each
