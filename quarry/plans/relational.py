@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from quarry.operators import sequence as seq
 from quarry.operators.ordering import zip_with_index
+from quarry.functions.trends import trend
+from quarry.session import ship_package
 from quarry.sources.tables import read_table
 
 
@@ -37,6 +39,19 @@ def revenue_by_nation_year(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sum(amount).cast("double").alias("revenue"), F.count(F.lit(1)).alias("n_lines"))
 
 
+def customer_spend_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How a customer's orders grow or shrink, in price per day, whatever single large orders do."""
+    ship_package(spark)
+    price = F.col("o_totalprice").cast("double")
+    orders = read_table(spark, base_dir, "orders").where(
+        F.col("o_custkey").isNotNull() & F.col("o_orderdate").isNotNull() & (F.abs(price) < F.lit(float("inf"))))
+    day = F.unix_micros(F.col("o_orderdate").cast("timestamp")) / 86_400_000_000
+    rows = orders.select("o_custkey", day.alias("day"), price.alias("price"))
+    # Pandas aggregates don't mix with built-in ones.
+    counts = rows.groupBy("o_custkey").agg(F.count(F.lit(1)).alias("n_orders"))
+    return counts.join(rows.groupBy("o_custkey").agg(trend("day", "price").alias("trend")), "o_custkey").where("trend is not null")
+
+
 def customers_without_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """NOT EXISTS semantics: an anti join, so null order keys hide nobody."""
     c = _t(spark, base_dir, "customer")
@@ -386,3 +401,11 @@ SELECT s.user_id, s.event_id AS signup_id, p.event_id AS purchase_id,
 FROM events s JOIN events p ON s.user_id = p.user_id AND p.ts > s.ts AND p.ts <= s.ts + INTERVAL 24 HOUR
 WHERE s.event_type = 'signup' AND p.event_type = 'purchase' AND s.ts IS NOT NULL AND p.ts IS NOT NULL
 """
+
+CUSTOMER_SPEND_TREND_SQL = """
+WITH o AS (SELECT row_number() OVER () AS r, o_custkey, o_orderdate::TIMESTAMP AS d, o_totalprice::DOUBLE AS p FROM orders
+           WHERE o_custkey IS NOT NULL AND o_orderdate IS NOT NULL AND isfinite(o_totalprice::DOUBLE)),
+n AS (SELECT o_custkey, count(*)::BIGINT AS n_orders FROM o GROUP BY 1)
+SELECT a.o_custkey, any_value(n_orders) AS n_orders, median((b.p - a.p) / (epoch(b.d - a.d) / 86400)) AS trend
+FROM o a JOIN o b ON a.o_custkey = b.o_custkey AND a.d < b.d JOIN n ON n.o_custkey = a.o_custkey GROUP BY 1
+"""
