@@ -6,9 +6,10 @@ bucket borrows another's.  Four registers make a band, and texts that share a ba
 are compared: first by their registers, corrected for chance collisions, then on
 their full shingle sets.
 
-Groups of any size stay linear.  Equal sets count as one.  In each round every text
-meets one leader of the bands it shares, groups are joined up, and only bands that
-still hold several groups go on; what is left in the end is compared pair by pair.
+Equal sets count as one.  The leader of a band is the text that shares its bands with
+most others: among many variants of one text, that is the original or close to it.
+Every text first meets one leader, and groups are joined up.  Then only texts outside
+their leader's group are compared with the other members of their bands.
 """
 
 from __future__ import annotations
@@ -24,25 +25,26 @@ from pyspark.sql import functions as F
 
 from quarry.llm.text_features import as_bytes
 from quarry.operators.graph import component_stars
-from quarry.session import cut_lineage, free_unused, scratch, setting, ship_package
+from quarry.session import free_unused, scratch, setting, ship_package
 from quarry.sources.tables import read_table
 
 BUCKETS, BAND, MANTISSA = 128, 4, 10
 #: Registers may understate the similarity by so much; the full sets decide.
-SLACK = 0.13
-#: One bit of each register; similar texts differ in fewer bits than this, by over four standard deviations.
-MOST_BITS = 26
+SLACK = 0.2
+#: One bit of each register; similar texts differ in fewer bits than this, by almost six standard deviations.
+MOST_BITS = 33
 #: Below so many shingles borrowed registers say too little.
 FEW_SHINGLES = 256
 #: Bits of the wide odd sketch; it tells texts of up to about as many shingles apart near the limit.
 ODD_BITS = 1024
-LEADER_ROUNDS = 3
+#: What tells most pairs apart without their sets.
+MARKS = ["n", "bits_high", "bits_low", "odd"]
 #: Text that a worker holds at a time, so that long texts don't add up to large batches.
 BATCH_BYTES = "4m"
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 #: Column ``j`` lists the buckets that bucket ``j`` may borrow from, itself first.
 BORROW = np.stack([np.concatenate([[j], np.random.default_rng(j).permutation(BUCKETS)]) for j in range(BUCKETS)], 1)
-SKETCH = "n_shingles long, set_high long, set_low long, bits_high long, bits_low long, odd_high long, odd_low long, odd array<long>, bands array<long>, shingles array<int>"
+SKETCH = "n_shingles long, set_high long, set_low long, bits_high long, bits_low long, odd array<long>, bands array<long>, shingles array<int>"
 
 
 class WordHashes(dict):
@@ -89,15 +91,14 @@ def registers(hashes: np.ndarray) -> np.ndarray:
 def sketch(text: str | None, words: int) -> tuple:
     hashes = shingle_hashes(text, words)
     if not len(hashes):
-        return 0, 0, 0, 0, 0, 0, 0, None, None, None
+        return 0, 0, 0, 0, 0, None, None, None
     high, low = np.frombuffer(hashlib.blake2b(hashes.tobytes(), digest_size=16).digest(), np.int64).tolist()
     r = registers(hashes)
     bits = np.packbits((r & np.uint64(1)).astype(bool)).view(np.int64).tolist()
-    odd, wide = (np.packbits((np.bincount(hashes.astype(np.int64) & size - 1, minlength=size) & 1).astype(bool))
-                 .view(np.int64) for size in (128, ODD_BITS))
+    odd = np.packbits((np.bincount(hashes.astype(np.int64) & ODD_BITS - 1, minlength=ODD_BITS) & 1).astype(bool)).view(np.int64)
     r = r.reshape(-1, BAND)
     bands = r[:, 0] << np.uint64(48) | r[:, 1] << np.uint64(32) | r[:, 2] << np.uint64(16) | r[:, 3]
-    return len(hashes), high, low, *bits, *odd.tolist(), wide, bands.view(np.int64), hashes.astype(np.uint32).view(np.int32)
+    return len(hashes), high, low, *bits, odd, bands.view(np.int64), hashes.astype(np.uint32).view(np.int32)
 
 
 def register_similarity(a, b):
@@ -116,26 +117,36 @@ def odd_sketches_fit(a: str, b: str, n_a: str, n_b: str, percent: int):
 
 
 def may_be_similar(percent: int):
-    """Whether a text and another one (columns with ``_b``) can be similar, from their sizes and 256 bits each.
+    """Whether a text and another one (columns ending in ``_a`` and ``_b``) can be similar, from their sizes,
+    wide odd sketches and one bit of each register."""
+    differ = sum(F.bit_count(F.col(f"bits_{half}_a").bitwiseXOR(F.col(f"bits_{half}_b"))) for half in ("high", "low"))
+    return (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent) \
+        & odd_sketches_fit("odd_a", "odd_b", "n_a", "n_b", percent) \
+        & ((differ <= MOST_BITS) | (F.least("n_a", "n_b") < FEW_SHINGLES))
 
-    The odd bits tell whether an odd number of shingles falls on each of 128 places.  They
-    differ in no more places than the sets differ in shingles, so no similar pair is lost."""
-    differ = lambda kind: sum(F.bit_count(F.col(f"{kind}_{half}").bitwiseXOR(F.col(f"{kind}_{half}_b"))) for half in ("high", "low"))
-    return (F.least("n", "n_b") * 100 >= F.greatest("n", "n_b") * percent) \
-        & (differ("odd") * (100 + percent) <= (F.col("n") + F.col("n_b")) * (100 - percent)) \
-        & ((differ("bits") <= MOST_BITS) | (F.least("n", "n_b") < FEW_SHINGLES))
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared work folder; Spark then knows its size when it picks a join."""
+    path = scratch(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+
+def _with_both(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``pairs`` with the columns of both texts; only texts that are in a pair are moved."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    met = texts.join(ids, "id", "left_semi")
+    side = lambda x: met.select(*[F.col(c).alias(f"{c}_{x}" if c != "id" else x) for c in met.columns])
+    return pairs.join(side("a"), "a").join(side("b"), "b")
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose shingle sets are similar enough."""
-    side = lambda t, x: t.select(*[F.col(c).alias(f"{c}_{x}" if c != "id" else x) for c in t.columns])
     alike = register_similarity(F.col("bands_a"), F.col("bands_b")) >= percent / 100 - SLACK
-    close = pairs.join(side(texts, "a"), "a").join(side(texts, "b"), "b").where(
-        (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-        & odd_sketches_fit("odd_a", "odd_b", "n_a", "n_b", percent)
-        & (alike | (F.least("n_a", "n_b") < FEW_SHINGLES))).select("a", "b", "n_a", "n_b")
+    close = _with_both(_stored(pairs, "near-copy-pairs"), texts.select("id", *MARKS, "bands")) \
+        .where(may_be_similar(percent) & (alike | (F.least("n_a", "n_b") < FEW_SHINGLES))).select("a", "b", "n_a", "n_b")
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    return close.join(side(sets, "a"), "a").join(side(sets, "b"), "b").withColumn("common", common).where(
+    return _with_both(_stored(close, "near-copy-pairs"), texts.select("id", "shingles")).withColumn("common", common).where(
         F.col("common") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("common")) * percent).select("a", "b")
 
 
@@ -153,66 +164,45 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     def sketches(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             yield pd.DataFrame([sketch(t, words) for t in texts],
-                               columns=["n_shingles", "set_high", "set_low", "bits_high", "bits_low", "odd_high",
-                                        "odd_low", "odd", "bands", "shingles"])
+                               columns=["n_shingles", "set_high", "set_low", "bits_high", "bits_low", "odd", "bands", "shingles"])
         _hashes.clear()
 
-    path = scratch(spark, "near-copies")
     sketched = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), sketches("text").alias("s")) \
         .select("doc_id", "row_key", "s.*", F.monotonically_increasing_id().alias("id"))
     with setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES):
-        sketched.write.parquet(path)
-    rows = spark.read.parquet(path)
-    some = rows.where(F.col("n_shingles") > 0)
-    alike = cut_lineage(some.groupBy("set_high", "set_low").agg(F.min("id").alias("id")))
-    marks = ["n", "bits_high", "bits_low", "odd_high", "odd_low"]
-    texts = some.withColumnRenamed("n_shingles", "n").join(alike.select("id"), "id")
-    entries = texts.select("id", *marks, F.posexplode("bands").alias("band", "value"))
-    shared = entries.groupBy("band", "value").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > 1).drop("size")
-    entries = cut_lineage(entries.join(shared, ["band", "value"]))
-    path = scratch(spark, "near-copy-candidates")
-    texts.join(entries.select("id").distinct(), "id", "left_semi").select("id", "n", "odd", "bands", "shingles").write.parquet(path)
-    candidates = spark.read.parquet(path)
-    texts, sets = candidates.select("id", "n", "odd", "bands"), candidates.select("id", "shingles")
-    links = roots = None
-    for turn in range(LEADER_ROUNDS + 1):
-        if roots is None:
-            named = entries.withColumn("root", F.col("id"))
-        else:
-            named = entries.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-        free_unused(spark)
-        open_bands = cut_lineage(named.groupBy("band", "value").agg(
-            F.min("root").alias("least"), F.max("root").alias("most"), F.count(F.lit(1)).alias("size"),
-            F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id", "root", *marks)).alias("first")).where("least < most"))
-        left = open_bands.select(F.sum(F.col("size") * (F.col("size") - 1))).first()[0] or 0
-        if not left:
-            break
-        last = turn == LEADER_ROUNDS or left <= 4 * BUCKETS
-        fit = may_be_similar(percent)
-        if last:
-            # A band's members outside its leader's group meet all others; those inside are joined already.
-            here = named.join(open_bands.select("band", "value", F.col("first.root").alias("main")), ["band", "value"]) \
-                .join(texts.select("id", "odd"), "id")
-            other = here.select("band", "value", F.col("id").alias("b"), F.col("root").alias("root_b"),
-                                *[F.col(c).alias(f"{c}_b") for c in [*marks, "odd"]])
-            apart = F.expr("root <> root_b and (root_b = main or id < b)")
-            pairs = here.where("root <> main").join(other, ["band", "value"]) \
-                .where(apart & fit & odd_sketches_fit("odd", "odd_b", "n", "n_b", percent)) \
-                .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct()
-        else:
-            met = named.join(open_bands.select("band", "value", F.col("first.id").alias("b"), F.col("first.root").alias("root_b"),
-                                                *[F.col(f"first.{c}").alias(f"{c}_b") for c in marks]), ["band", "value"]).where(F.expr("root <> root_b") & fit)
-            pairs = met.groupBy("id", "b").agg(F.count(F.lit(1)).alias("times")) \
-                .groupBy(F.col("id").alias("a")).agg(F.max_by("b", F.struct("times", "b")).alias("b"))
-        new = _confirmed(pairs, texts, sets, percent).select(F.col("a").alias("src"), F.col("b").alias("dst"))
-        links = cut_lineage(new if links is None else links.union(new))
-        free_unused(spark)
-        roots = component_stars(links)
-        if last:
-            break
+        rows = _stored(sketched, "near-copies")
+    alike = _stored(rows.where(F.col("n_shingles") > 0).groupBy("set_high", "set_low").agg(F.min("id").alias("id")), "near-copy-sets")
+    texts = rows.withColumnRenamed("n_shingles", "n")
+    bands = texts.join(alike.select("id"), "id").select("id", F.posexplode("bands").alias("band", "value"))
+    shared = bands.groupBy("band", "value").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > 1)
+    # A text has at most one entry for each band.
+    entries = _stored(bands.join(shared, ["band", "value"]).groupBy("id").agg(
+        F.sum("size").alias("company"), F.collect_list(F.struct("band", "value")).alias("bands")), "near-copy-bands") \
+        .select("id", "company", F.inline("bands"))
+    free_unused(spark)
+
+    leaders = entries.groupBy("band", "value").agg(F.max(F.struct("company", "id")).alias("leader"))
+    led = entries.join(leaders, ["band", "value"]).where(F.col("id") != F.col("leader.id")) \
+        .groupBy("id", "leader").agg(F.count(F.lit(1)).alias("times")) \
+        .groupBy(F.col("id").alias("a")).agg(F.max(F.struct("times", "leader")).alias("best")).select("a", F.col("best.leader.id").alias("b"))
+    links = _stored(_confirmed(led, texts, percent), "near-copy-links")
+    roots = _stored(component_stars(links.toDF("src", "dst")), "near-copy-roots")
+    free_unused(spark)
+
+    named = entries.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    still_open = named.groupBy("band", "value").agg(
+        F.min("root").alias("least"), F.max("root").alias("most"), F.max(F.struct("company", "id", "root")).alias("leader")) \
+        .where("least < most").select("band", "value", F.col("leader.root").alias("main"))
+    # A band's members outside its leader's group meet all others; those inside are joined already.
+    here = named.join(still_open, ["band", "value"]).select("id", "band", "value", "root", "main").join(texts.select("id", *MARKS), "id")
+    side = lambda x: here.select("band", "value", "main", *[F.col(c).alias(f"{c}_{x}") for c in ["id", "root", *MARKS]])
+    apart = F.expr("root_a <> root_b and (root_b = main or id_a < id_b)")
+    pairs = side("a").where("root_a <> main").join(side("b").drop("main"), ["band", "value"]).where(apart & may_be_similar(percent)) \
+        .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
+    more = _confirmed(pairs, texts, percent)
+    # Groups joined so far are stars already.
+    roots = component_stars(roots.toDF("src", "dst").union(more))
     free_unused(spark)
-    if roots is None:
-        roots = alike.select("id", F.col("id").alias("root")).limit(0)
     groups = alike.join(roots, "id", "left").select("set_high", "set_low", F.coalesce("root", "id").alias("root"))
     placed = rows.select("id", "doc_id", "row_key", "n_shingles", "set_high", "set_low").join(groups, ["set_high", "set_low"], "left") \
         .withColumn("root", F.when(F.col("n_shingles") > 0, F.col("root")).otherwise(-1 - F.col("id")))
