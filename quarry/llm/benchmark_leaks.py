@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.text_features import as_bytes
-from quarry.session import ship_package
+from quarry.session import scratch, ship_package
 from quarry.sources.tables import read_table
 
 WINDOW = 10
@@ -214,13 +214,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, pass_bytes: int = PASS_BYT
     """``docs`` with a struct ``leak``: word count, merged spans of leaked words, the items they come from, and the
     text without them (null where nothing leaked).
 
-    An item without an id still marks words.  Items beyond ``pass_bytes`` are searched for in further passes."""
+    An item without an id still marks words; a null or empty text has no words and no spans.  Items beyond
+    ``pass_bytes`` are searched for in further passes: each is written to the shared work folder before the
+    next items are read, so one group of items is held at a time."""
     spark = docs.sparkSession
     ship_package(spark)
     found = docs.withColumn("leak", F.lit(None).cast(f"struct<{FOUND.replace(' ', ':').replace(',:', ',')}>"))
-    for group in [*passes(benchmark, pass_bytes)] or [[]]:
-        found = found.withColumn("leak", _search(spark.sparkContext.broadcast(Phrases.of(group)))("text", "leak"))
-    return found
+    held = None
+    for group in passes(benchmark, pass_bytes):
+        if held:
+            path = scratch(spark, "leaks")
+            found.write.parquet(path)
+            held.destroy()
+            found = spark.read.parquet(path)
+        held = spark.sparkContext.broadcast(Phrases.of(group))
+        found = found.withColumn("leak", _search(held)("text", "leak"))
+    return found if held else found.withColumn("leak", _search(spark.sparkContext.broadcast(Phrases.of([])))("text", "leak"))
 
 
 def _search(phrases: Broadcast):

@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,8 @@ from quarry.session import scratch, ship_package
 from quarry.sources.tables import read_table
 
 SIZE, ANCHOR = 400, 64
+#: The shortest repeated passage that is reported for documents, in words.
+PASSAGE_WORDS = 51
 #: Words in the stretch that stands for a string of words.
 ANCHOR_WORDS = 8
 #: Suffixes that one merge task holds, on average and of any one anchor.
@@ -179,15 +182,19 @@ def repeated_strings(rows: list[tuple[int, tuple]]) -> Iterator[tuple[int, int,
 
 
 def counted_spans(pieces: DataFrame, words: int) -> DataFrame:
-    """``(k1, k2, start, end)`` of what repeated strings cover, for ``pieces(k1, k2, at, copied, piece)`` of texts.
+    """``(k1, k2, start, end)`` of what repeated strings cover, for ``pieces(part, k1, k2, at, copied, piece)`` of texts.
 
-    The pieces are dealt to parts of bounded size.  A part sends each distinct string hash
-    once, so a string has at most one entry a part, however many texts share it."""
+    A part holds pieces of bounded size, written by one task.  Where they lie, each distinct string
+    hash is sent once a batch, so a string has few entries a part, however many texts share it."""
     size = words or SIZE
     parts = max(1, -(-(pieces.select(F.sum(F.octet_length("piece"))).first()[0] or 0) // PART_BYTES))
-    dealt = pieces.withColumn("part", F.pmod(F.xxhash64(*TEXT_KEY, "at"), F.lit(parts)))
 
-    def distinct(rows: pd.DataFrame) -> pd.DataFrame:
+    def distinct(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _, rows in batch.groupby("part"):
+                yield strings_of(rows)
+
+    def strings_of(rows: pd.DataFrame) -> pd.DataFrame:
         hashes = [window_hashes(units(p, words)[0], size) for p in rows.piece]
         found, times = np.unique(np.concatenate([*hashes, *(h for h, c in zip(hashes, rows.copied) if c)]), return_counts=True)
         shares = (found % np.uint64(parts)).astype(np.int64)
@@ -213,9 +220,9 @@ def counted_spans(pieces: DataFrame, words: int) -> DataFrame:
             out += [(k1, k2, at + int(begin[a]), at + int(end[b + size - 2])) for a, b in zip(edges[::2], edges[1::2])]
         return pd.DataFrame(out, columns=[*TEXT_KEY, "start", "end"])
 
-    known = dealt.groupBy("part").applyInPandas(distinct, "share long, part long, strings binary, twice binary") \
+    known = pieces.select("part", "copied", "piece").mapInPandas(distinct, "share long, part long, strings binary, twice binary") \
         .groupBy("share").applyInPandas(repeated, "part long, strings binary")
-    return dealt.groupBy("part").cogroup(known.groupBy("part")).applyInPandas(covered, "k1 long, k2 int, start long, end long")
+    return pieces.drop("copied").groupBy("part").cogroup(known.groupBy("part")).applyInPandas(covered, "k1 long, k2 int, start long, end long")
 
 
 def repeated_spans(docs: DataFrame, words: int = 0) -> DataFrame:
@@ -264,6 +271,7 @@ def repeated_spans(docs: DataFrame, words: int = 0) -> DataFrame:
 
     def frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """The stretches whose strings all have an anchor that is too frequent to merge."""
+        part, held = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
             out = []
             for k1, k2, text, copied, anchors_wanted in zip(batch.k1, batch.k2, batch.text, batch.copied, batch.wanted):
@@ -275,8 +283,12 @@ def repeated_spans(docs: DataFrame, words: int = 0) -> DataFrame:
                 edges = np.flatnonzero(np.diff(np.isin(name, names), prepend=False, append=False))
                 for i, j in zip(edges[::2], edges[1::2]):
                     at = int(begin[a[i]])
-                    out.append((k1, k2, at, copied, raw[at:end[b[j - 1] + size - 1]]))
-            yield pd.DataFrame(out, columns=[*TEXT_KEY, "at", "copied", "piece"])
+                    piece = raw[at:end[b[j - 1] + size - 1]]
+                    if held and held + len(piece) > PART_BYTES:
+                        part, held = part + 1, 0
+                    held += len(piece)
+                    out.append((part, k1, k2, at, copied, piece))
+            yield pd.DataFrame(out, columns=["part", *TEXT_KEY, "at", "copied", "piece"])
 
     spans = None
     if not words:
@@ -284,7 +296,7 @@ def repeated_spans(docs: DataFrame, words: int = 0) -> DataFrame:
             .groupBy("task").applyInPandas(merged, "k1 long, k2 int, start long, end long")
     if words or (highest or 0) > most:
         path = scratch(spark, "frequent")
-        distinct.mapInPandas(frequent, "k1 long, k2 int, at long, copied boolean, piece binary").write.parquet(path)
+        distinct.mapInPandas(frequent, "part long, k1 long, k2 int, at long, copied boolean, piece binary").write.parquet(path)
         counted = counted_spans(spark.read.parquet(path), words)
         spans = spans.union(counted) if spans else counted
     return spans.groupBy(*TEXT_KEY, "start").agg(F.max("end").alias("end")) \
@@ -305,12 +317,14 @@ def cut(raw: bytes, spans) -> tuple[bytes, int, int]:
 
 
 def _with_spans(docs: DataFrame, words: int = 0) -> DataFrame:
+    """``docs`` with the ``spans`` of repeated bytes and the ``passages`` of so many repeated words, null where none are."""
     keyed = docs.withColumns({"k1": F.xxhash64("text"), "k2": F.hash("text")})
-    spans = repeated_spans(docs.select("text"))
+    found = repeated_spans(docs.select("text")).withColumn("passages", F.lit(None).cast("array<struct<start:long,end:long>>"))
     if words:
-        spans = spans.union(repeated_spans(docs.select("text"), words)).groupBy(TEXT_KEY) \
-            .agg(F.sort_array(F.flatten(F.collect_list("spans"))).alias("spans"))
-    return keyed.join(spans, TEXT_KEY, "left")
+        passages = repeated_spans(docs.select("text"), words).withColumnRenamed("spans", "passages")
+        found = found.unionByName(passages, allowMissingColumns=True).groupBy(TEXT_KEY) \
+            .agg(*(F.first(c, ignorenulls=True).alias(c) for c in ("spans", "passages")))
+    return keyed.join(found, TEXT_KEY, "left")
 
 
 def without_repeats(docs: DataFrame, words: int = 0) -> DataFrame:
@@ -323,26 +337,30 @@ def without_repeats(docs: DataFrame, words: int = 0) -> DataFrame:
     @F.pandas_udf("string")
     def left_over(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for texts, spans in batches:
-            yield pd.Series([t if s is None or t is None else cut(as_bytes(t), s)[0].decode("utf-8", "ignore")
+            yield pd.Series([t if t is None or not len(s) else cut(as_bytes(t), s)[0].decode("utf-8", "ignore")
                              for t, s in zip(texts, spans)], dtype=object)
 
     # The columns of ``docs`` travel in a struct, so none can clash with those used here.
     whole = docs.select("text", F.struct(*docs.columns).alias("doc"))
-    names = [F.col("doc")[c].alias(c) if c != "text" else left_over("text", "spans").alias("text") for c in docs.columns]
+    spans = F.array_sort(F.flatten(F.array_compact(F.array("spans", "passages"))))
+    names = [F.col("doc")[c].alias(c) if c != "text" else left_over("text", spans).alias("text") for c in docs.columns]
     return _with_spans(whole, words).select(*names)
 
 
 def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
-    """For every document, how much of it repeats in strings of 400 bytes, and a digest of the rest."""
-    @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string")
-    def measured(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for texts, spans in batches:
+    """For every document, how much of it repeats in strings of 400 bytes, and a digest of the rest.
+
+    ``n_passage_bytes`` and ``n_passages`` tell how much stands in repeated passages of over 50
+    words, which may be shorter than 400 bytes; the digest keeps those.  A null text counts as empty."""
+    @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string, n_passage_bytes long, n_passages long")
+    def measured(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for columns in batches:
             rows = []
-            for text, found in zip(texts, spans):
+            for text, found, passages in zip(*columns):
                 raw = as_bytes(text)
                 kept, removed, runs = cut(raw, found)
-                rows.append((len(raw), removed, runs, hashlib.sha256(kept).hexdigest()))
-            yield pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
+                rows.append((len(raw), removed, runs, hashlib.sha256(kept).hexdigest(), *cut(raw, passages)[1:]))
+            yield pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", "n_passage_bytes", "n_passages"])
 
-    docs = _with_spans(read_table(spark, base_dir, "documents").select("doc_id", "text"))
-    return docs.select("doc_id", measured("text", "spans").alias("m")).select("doc_id", "m.*")
+    docs = _with_spans(read_table(spark, base_dir, "documents").select("doc_id", "text"), PASSAGE_WORDS)
+    return docs.select("doc_id", measured("text", "spans", "passages").alias("m")).select("doc_id", "m.*")

@@ -1,5 +1,6 @@
 """Repeated strings against looking at every start; the texts are made up for the test."""
 
+import hashlib
 import random
 from collections import Counter
 
@@ -75,3 +76,21 @@ def test_a_shared_string_is_sent_once_a_part(spark):
     finally:
         rp.TASK_SUFFIXES, rp.merge_runs = most, merge
     assert sorted(left) == sorted(kept.decode() for kept, _, _ in brute(rows))
+
+
+def test_document_report(spark, tmp_path):
+    """Both measures of a table, against every start; a passage of 51 short words has fewer than 400 bytes."""
+    rng = random.Random(4)
+    prose = lambda n: " ".join(f"{rng.randrange(10 ** 4)}" for _ in range(n))
+    short, long = prose(51), prose(120)
+    rows = [prose(60) + f" {short}\n" + prose(5), f"{short} " + prose(70), long + " " + prose(9), prose(80) + "\t" + long, prose(200), None, ""]
+    spark.createDataFrame([*enumerate(rows)], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r.doc_id: r for r in rp.document_repeats(spark, str(tmp_path)).collect()}
+    for i, (kept, removed, runs) in enumerate(brute(rows)):
+        r = found[i]
+        assert (r.n_bytes, r.n_removed, r.n_spans) == (len((rows[i] or "").encode()), removed, runs)
+        assert r.kept_sha256 == hashlib.sha256(kept).hexdigest()
+    sizes = [len(short), len(short), len(long), len(long), 0, 0, 0]
+    assert [found[i].n_passage_bytes for i in range(7)] == sizes
+    assert [found[i].n_passages for i in range(7)] == [1, 1, 1, 1, 0, 0, 0]
+    assert found[0].n_removed == 0 < found[2].n_removed
