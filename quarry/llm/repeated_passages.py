@@ -225,6 +225,16 @@ def counted_spans(pieces: DataFrame, words: int) -> DataFrame:
     return pieces.drop("copied").groupBy("part").cogroup(known.groupBy("part")).applyInPandas(covered, "k1 long, k2 int, start long, end long")
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with two hashes that stand for the text."""
+    return docs.withColumns({"k1": F.xxhash64("text"), "k2": F.hash("text")})
+
+
+def distinct_texts(docs: DataFrame) -> DataFrame:
+    """``(k1, k2, text)``; a query that needs this more than once moves the texts only once."""
+    return keyed(docs.select("text")).groupBy(TEXT_KEY).agg(F.first("text").alias("text"))
+
+
 def repeated_spans(docs: DataFrame, words: int = 0) -> DataFrame:
     """``(k1, k2, spans)``: for each text with repeated strings, by two hashes of the text, the byte ranges they cover.
 
@@ -232,8 +242,7 @@ def repeated_spans(docs: DataFrame, words: int = 0) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
     size, anchor, most = words or SIZE, ANCHOR_WORDS if words else ANCHOR, 0 if words else TASK_SUFFIXES
-    texts = docs.where(F.octet_length("text") >= (2 * words - 1 if words else SIZE)) \
-        .select(F.xxhash64("text").alias("k1"), F.hash("text").alias("k2"), "text")
+    texts = keyed(docs.select("text").where(F.octet_length("text") >= (2 * words - 1 if words else SIZE)))
 
     @F.pandas_udf("array<long>")
     def anchor_hashes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -247,7 +256,8 @@ def repeated_spans(docs: DataFrame, words: int = 0) -> DataFrame:
     wanted = found.join(repeated, "anchor").groupBy(TEXT_KEY).agg(F.collect_set(F.struct("anchor", "times")).alias("wanted"))
     total, highest = repeated.select(F.sum("times"), F.max("times")).first()
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-(total or 0) // TASK_SUFFIXES))
-    distinct = texts.groupBy(TEXT_KEY).agg(F.first("text").alias("text"), (F.count(F.lit(1)) > 1).alias("copied")).join(wanted, TEXT_KEY)
+    copies = texts.groupBy(TEXT_KEY).agg((F.count(F.lit(1)) > 1).alias("copied"))
+    distinct = distinct_texts(docs).join(wanted.join(copies, TEXT_KEY), TEXT_KEY)
 
     def sorted_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -316,15 +326,14 @@ def cut(raw: bytes, spans) -> tuple[bytes, int, int]:
     return b"".join([*kept, raw[at:]]), removed, runs
 
 
-def _with_spans(docs: DataFrame, words: int = 0) -> DataFrame:
-    """``docs`` with the ``spans`` of repeated bytes and the ``passages`` of so many repeated words, null where none are."""
-    keyed = docs.withColumns({"k1": F.xxhash64("text"), "k2": F.hash("text")})
-    found = repeated_spans(docs.select("text")).withColumn("passages", F.lit(None).cast("array<struct<start:long,end:long>>"))
+def _texts_with_spans(docs: DataFrame, words: int = 0) -> DataFrame:
+    """Distinct texts with the ``spans`` of repeated bytes and the ``passages`` of so many repeated words, null where none are."""
+    found = repeated_spans(docs).withColumn("passages", F.lit(None).cast("array<struct<start:long,end:long>>"))
     if words:
-        passages = repeated_spans(docs.select("text"), words).withColumnRenamed("spans", "passages")
+        passages = repeated_spans(docs, words).withColumnRenamed("spans", "passages")
         found = found.unionByName(passages, allowMissingColumns=True).groupBy(TEXT_KEY) \
             .agg(*(F.first(c, ignorenulls=True).alias(c) for c in ("spans", "passages")))
-    return keyed.join(found, TEXT_KEY, "left")
+    return distinct_texts(docs).join(found, TEXT_KEY, "left")
 
 
 def without_repeats(docs: DataFrame, words: int = 0) -> DataFrame:
@@ -341,10 +350,11 @@ def without_repeats(docs: DataFrame, words: int = 0) -> DataFrame:
                              for t, s in zip(texts, spans)], dtype=object)
 
     # The columns of ``docs`` travel in a struct, so none can clash with those used here.
-    whole = docs.select("text", F.struct(*docs.columns).alias("doc"))
+    others = F.struct(F.lit(0), *(c for c in docs.columns if c != "text")).alias("doc")
     spans = F.array_sort(F.flatten(F.array_compact(F.array("spans", "passages"))))
-    names = [F.col("doc")[c].alias(c) if c != "text" else left_over("text", spans).alias("text") for c in docs.columns]
-    return _with_spans(whole, words).select(*names)
+    left = _texts_with_spans(docs, words).select(*TEXT_KEY, left_over("text", spans).alias("left"))
+    return keyed(docs.select("text", others)).drop("text").join(left, TEXT_KEY) \
+        .select(*(F.col("doc")[c].alias(c) if c != "text" else F.col("left").alias("text") for c in docs.columns))
 
 
 def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -362,5 +372,6 @@ def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
                 rows.append((len(raw), removed, runs, hashlib.sha256(kept).hexdigest(), *cut(raw, passages)[1:]))
             yield pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", "n_passage_bytes", "n_passages"])
 
-    docs = _with_spans(read_table(spark, base_dir, "documents").select("doc_id", "text"), PASSAGE_WORDS)
-    return docs.select("doc_id", measured("text", "spans", "passages").alias("m")).select("doc_id", "m.*")
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    found = _texts_with_spans(docs, PASSAGE_WORDS).select(*TEXT_KEY, measured("text", "spans", "passages").alias("m"))
+    return keyed(docs).select("doc_id", *TEXT_KEY).join(found, TEXT_KEY).select("doc_id", "m.*")
