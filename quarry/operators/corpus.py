@@ -81,10 +81,10 @@ def term_frequencies(docs: DataFrame, key: str = "path", text: str = "body") ->
     return t.groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
-def bm25_top_k(pages: DataFrame, questions: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75) -> DataFrame:
-    """BM25 ranking of pages for every question, best ``k`` per question.
+def bm25_scores(pages: DataFrame, questions: DataFrame, k1: float = 1.2, b: float = 0.75) -> DataFrame:
+    """(question_id, path, score) for every question and page that share a term, by BM25.
 
-    ``pages`` has (path, product, body); ``questions`` has (question_id,
+    ``pages`` has (path, product, body), where ``path`` may be any sortable key; ``questions`` has (question_id,
     text, product).  Scores are sums over the question's distinct terms of
     the posting-list contributions; only pages sharing a term are scored."""
     tf = term_frequencies(pages)
@@ -100,7 +100,12 @@ def bm25_top_k(pages: DataFrame, questions: DataFrame, k: int = 10, k1: float =
     q_terms = questions.select("question_id", F.col("product").alias("q_product"),
                                F.explode(F.array_distinct(tokens(F.col("text"), "nonword"))).alias("term"))
     j = q_terms.join(post, "term").where(F.col("q_product").isNull() | (F.col("q_product") == F.col("page_product")))
-    scores = j.groupBy("question_id", "path").agg(F.sum("c").alias("score")).where(F.col("score") > 0)
+    return j.groupBy("question_id", "path").agg(F.sum("c").alias("score")).where(F.col("score") > 0)
+
+
+def bm25_top_k(pages: DataFrame, questions: DataFrame, k: int = 10) -> DataFrame:
+    """BM25 ranking of pages for every question, best ``k`` per question."""
+    scores = bm25_scores(pages, questions)
     w = Window.partitionBy("question_id").orderBy(F.col("score").desc(), F.col("path").asc())
     ranked = scores.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("question_id", F.col("rank").cast("int"), "path", F.col("score").cast("double"))

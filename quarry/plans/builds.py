@@ -4,13 +4,14 @@ summaries, log search and per-model reports."""
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.line_diff import line_diffs
-from quarry.operators.sequence import join_null_safe, neighbours
-from quarry.session import cut_lineage
+from quarry.operators.sequence import join_null_safe, neighbours, running_aggregates
+from quarry.session import cut_lineage, ship_package
 from quarry.sources.tables import read_table
 
 HOUR = 3600 * 1_000_000
@@ -196,6 +197,61 @@ def model_pass_at_k(spark: SparkSession, base_dir: str) -> DataFrame:
         F.avg("p1").alias("pass_at_1"), F.avg("p3").alias("pass_at_3"))
 
 
+def runs_at_once(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every hour, how many runs were active, how many at the same moment, and for how long in total.
+
+    Starts and ends are added up per moment first, and then along time, so a busy hour is shared by many tasks."""
+    runs = read_table(spark, base_dir, "runs").where("finished_at > started_at").select("started_at", "finished_at")
+    parts = runs.withColumn("hour", F.explode(F.expr(
+        "sequence(date_trunc('hour', started_at), date_trunc('hour', finished_at - interval 1 microsecond), interval 1 hour)"))) \
+        .select("hour", F.greatest("started_at", "hour").alias("from"),
+                F.least("finished_at", F.expr("hour + interval 1 hour")).alias("to"))
+    totals = parts.groupBy("hour").agg(F.count(F.lit(1)).alias("n_runs"),
+                                       (F.sum(F.unix_micros("to") - F.unix_micros("from")) / 1e6).alias("busy_s"))
+    moments = parts.select("hour", F.explode(F.expr("array(struct(from as at, 1 as step), struct(to as at, -1 as step))")).alias("m")) \
+        .groupBy("hour", "m.at").agg(F.sum("m.step").alias("step"))
+    peaks = running_aggregates(moments, ["hour"], [F.col("at")], {"active": "step"}, None).groupBy("hour").agg(F.max("active").alias("peak"))
+    return totals.join(peaks, "hour").select("hour", "n_runs", "peak", "busy_s")
+
+
+RUNS_AT_ONCE_SQL = """
+WITH r AS (SELECT row_number() OVER () AS id, started_at AS s, finished_at AS f FROM runs WHERE finished_at > started_at),
+p AS (SELECT id, h AS hour, greatest(s, h) AS s, least(f, h + INTERVAL 1 HOUR) AS f
+      FROM (SELECT *, unnest(generate_series(date_trunc('hour', s), f, INTERVAL 1 HOUR)) AS h FROM r) WHERE h < f),
+m AS (SELECT a.hour, a.id, count(*) AS active FROM p a JOIN p b ON a.hour = b.hour AND b.s <= a.s AND a.s < b.f GROUP BY ALL)
+SELECT hour, count(*) AS n_runs, max(active) AS peak, sum(epoch_us(f) - epoch_us(s)) / 1e6 AS busy_s
+FROM p JOIN m USING (hour, id) GROUP BY hour
+"""
+
+
+def fisher_p(n_a: int, n_b: int, k_a: int, k_b: int) -> float:
+    """Two-sided exact test that two groups with ``k`` successes of ``n`` share one success rate.
+
+    Neighbouring table probabilities have a simple ratio, so they are summed as logarithms and scaled to one."""
+    k = k_a + k_b
+    low, high = max(0, k - n_b), min(n_a, k)
+    x = np.arange(low, high, dtype=float)
+    logs = np.cumsum(np.append(0.0, np.log((n_a - x) * (k - x)) - np.log((x + 1) * (n_b - k + x + 1))))
+    chances = np.exp(logs - logs.max())
+    return float(min(1.0, chances[logs <= logs[k_a - low] + 1e-7].sum() / chances.sum()))
+
+
+def model_success_test(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every two models of a framework, whether their rates of working programs differ by more than chance.
+
+    Runs are added up per model first; only those totals are paired."""
+    @F.pandas_udf("double")
+    def p_value(n_a: pd.Series, n_b: pd.Series, k_a: pd.Series, k_b: pd.Series) -> pd.Series:
+        return pd.Series([fisher_p(*t) for t in zip(n_a, n_b, k_a, k_b)], dtype=float)
+
+    ship_package(spark)
+    totals = read_table(spark, base_dir, "runs").where("ran is not null").groupBy(_framework().alias("framework"), "model") \
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.expr("ran and not hand_fixed")).alias("k"))
+    a, b = (totals.select("framework", *(F.col(c).alias(f"{c}_{x}") for c in ("model", "n", "k"))) for x in "ab")
+    return a.join(b, "framework").where("model_a < model_b").select(
+        "framework", "model_a", "model_b", "n_a", "n_b", "k_a", "k_b", p_value("n_a", "n_b", "k_a", "k_b").alias("p_value"))
+
+
 def log_line_search(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per run: lines, lines matching any LIKE pattern, lines matching the regex."""
     d = read_table(spark, base_dir, "build_logs").dropDuplicates(["run_id", "seq"])
