@@ -200,3 +200,14 @@ def test_approximate_text_jobs_within_bounds(spark, sf001):
     for col, grp in lines.groupby("collection"):
         n = len(grp)
         assert abs(counts.get(col, 0) - 0.1 * n) <= 4 * math.sqrt(0.09 * n) + 2
+
+
+def test_near_duplicates_of_a_long_page(spark):
+    """Made-up pages of 60,000 terms, whose shingles are built in time that grows with their length."""
+    import time
+    words = [f"w{i}" for i in range(60_000)]
+    docs = spark.createDataFrame([("a", " ".join(words)), ("b", " ".join(words[:-1] + ["end"])), ("c", "few words")], "path string, body string")
+    began = time.time()
+    got = [tuple(r) for r in corpus.near_duplicates(docs).collect()]
+    assert got == [("a", "b", 59_995 / 59_997)]
+    assert time.time() - began < 60
