@@ -117,7 +117,7 @@ def _merge_counts(state_dir: str, batch_counts_fn, emit=None):
         if files.exists(spark, final):
             return
         prior = _prior_version(spark, state_dir, batch_id)
-        counts = batch_counts_fn(batch)
+        counts = batch_counts_fn(batch).persist()  # read for the updates and for the next version
         if emit is not None:
             with_prior = counts.join(prior.withColumnRenamed("count", "prior"), "value", "left") \
                 .withColumn("prior", F.coalesce("prior", F.lit(0)))
@@ -125,6 +125,7 @@ def _merge_counts(state_dir: str, batch_counts_fn, emit=None):
         merged = prior.unionByName(counts).groupBy("value").agg(F.sum("count").cast("long").alias("count"))
         tmp = os.path.join(state_dir, f"_tmp-{batch_id}-{uuid.uuid4().hex[:8]}")
         merged.write.parquet(tmp)
+        counts.unpersist()
         files.rename(spark, tmp, final)
     return merge
 
