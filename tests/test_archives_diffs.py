@@ -9,6 +9,7 @@ from datetime import datetime, timedelta
 from quarry.operators.line_diff import diff_lines
 from quarry.plans import builds
 from quarry.sources.archives import file_inventory, read_merged
+from quarry.streaming import files
 from tests.helpers import table_dir
 
 
@@ -32,6 +33,18 @@ def test_every_byte_of_a_file_counts(spark):
     assert got == {p: (len(c), hashlib.sha256(c).hexdigest()) for p, c in held.items()}
 
 
+def test_only_empty_files_are_asked_for_one_by_one(spark, monkeypatch):
+    root, asked = tempfile.mkdtemp(prefix="tree-"), []
+    for name, content in [("full", "x"), ("an empty 100%.md", ""), *((f"{i}.md", "x") for i in range(50))]:
+        with open(os.path.join(root, name), "w") as f:
+            f.write(content)
+        os.utime(os.path.join(root, name), (1000.5, 1000.5))
+    before = files._fs
+    monkeypatch.setattr(files, "_fs", lambda *a: asked.append(a) or before(*a))
+    assert [(os.path.basename(path), at) for path, at in files.empty_files(spark, root)] == [("an empty 100%.md", 1000500)]
+    assert len(asked) == 1
+
+
 def longest_common(a, b):
     row = [0] * (len(b) + 1)
     for x in a:
