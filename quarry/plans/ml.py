@@ -14,7 +14,6 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import (IDF, HashingTF, OneHotEncoder, RegexTokenizer, StringIndexer,
                                 VectorAssembler, Word2Vec)
-from pyspark.ml.fpm import FPGrowth
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import RandomForestRegressor
@@ -25,6 +24,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.tokens import tokens
 from quarry.operators import sequence as seq
+from quarry.operators.itemsets import frequent_itemsets
 from quarry.plans.corpus import pages, usable_vectors
 from quarry.plans.relational import _with_avg_rank
 from quarry.session import cut_lineage, ship_package
@@ -216,15 +216,10 @@ def doc_lang_quality_chi_square(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def line_word_itemsets(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Word sets on at least 2% of lines (parallel FP-growth)."""
+    """Word sets on at least 2% of lines."""
     t = read_table(spark, base_dir, "text_lines").dropDuplicates(["file_path", "line_no"]).select(
         F.array_distinct(tokens(F.col("value"), "nonword")).alias("items"))
-    t = cut_lineage(t)
-    n = t.count()
-    model = FPGrowth(itemsCol="items", minSupport=0.02, minConfidence=1.0).fit(t)
-    f = model.freqItemsets
-    return f.select(F.array_sort("items").alias("items"), F.col("freq").cast("long"),
-                    (F.col("freq") / F.lit(n)).alias("support"))
+    return frequent_itemsets(cut_lineage(t), 0.02)
 
 
 def page_topic_clusters(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,12 +2,15 @@
 bounds of the model jobs."""
 
 import math
+import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators.itemsets import frequent_itemsets
 from quarry.plans import graph, ml
 from quarry.sources.tables import read_table
 
@@ -164,3 +167,19 @@ def test_model_quality_bounds(spark, sf001):
     assert ll(c.p_quality.to_numpy()) <= ll(np.full(len(c), share))
     r = ml.question_page_recommend(spark, sf001).toPandas()
     assert r.predicted.notna().all()
+
+
+def test_itemsets_are_counted_as_by_hand(spark):
+    """Sets of up to four items, with empty and null rows, against trying out every set."""
+    rng = random.Random(5)
+    rows = [sorted(rng.sample("abcdefgh", rng.randint(0, 6))) for _ in range(300)] + [list("abcd")] * 60 + [None, []]
+    got = frequent_itemsets(spark.createDataFrame([(r,) for r in rows], "items array<string>").repartition(3), 0.15).collect()
+    want = {}
+    for size in range(1, 9):
+        for s in combinations("abcdefgh", size):
+            n = sum(set(s) <= set(r or []) for r in rows)
+            if n >= 0.15 * len(rows):
+                want[s] = n
+    assert max(map(len, want)) >= 4
+    assert {tuple(r["items"]): r["freq"] for r in got} == want and len(got) == len(want)
+    assert frequent_itemsets(spark.createDataFrame([], "items array<string>"), 0.15).collect() == []
