@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from quarry.functions.tokens import tokens
 from quarry.operators import sequence as seq
 from quarry.operators.itemsets import frequent_itemsets
+from quarry.operators.ordering import zip_with_index
 from quarry.plans.corpus import pages, usable_vectors
 from quarry.plans.relational import _with_avg_rank
 from quarry.session import cut_lineage, ship_package
@@ -238,6 +239,14 @@ def _holdout(question_id, path):
     return first_byte < 51
 
 
+def _with_small_ids(rows: DataFrame, key: str, out: str) -> DataFrame:
+    """Add ``out``: ``key`` as an ``int``, or its place among all keys where some are too large for one."""
+    if rows.where(~F.col(key).between(-2 ** 31, 2 ** 31 - 1)).isEmpty():
+        return rows.withColumn(out, F.col(key).cast("int"))
+    numbers = zip_with_index(rows.select(key).distinct(), [F.col(key)], out)
+    return rows.join(numbers.withColumn(out, F.col(out).cast("int")), key, "left")
+
+
 def question_page_recommend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Biased matrix factorization of graded relevance, scored on held-out pairs.
 
@@ -247,7 +256,7 @@ def question_page_recommend(spark: SparkSession, base_dir: str) -> DataFrame:
         F.avg("relevance").alias("grade"))
     g = g.withColumn("held", _holdout(F.col("question_id"), F.col("path")))
     idx = StringIndexer(inputCol="path", outputCol="page_i").fit(g)
-    g = idx.transform(g).withColumn("q_i", F.col("question_id").cast("int"))
+    g = _with_small_ids(idx.transform(g), "question_id", "q_i")
     train = g.where(~F.col("held"))
     mu = train.select(F.avg("grade")).first()[0]
     bq = train.groupBy("question_id").agg((F.sum(F.col("grade") - mu) / (F.count(F.lit(1)) + 5)).alias("bq"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quarry.operators.itemsets import frequent_itemsets
 from quarry.plans import graph, ml
 from quarry.sources.tables import read_table
+from tests.helpers import table_dir
 
 
 @pytest.fixture(scope="module")
@@ -183,3 +184,10 @@ def test_itemsets_are_counted_as_by_hand(spark):
     assert max(map(len, want)) >= 4
     assert {tuple(r["items"]): r["freq"] for r in got} == want and len(got) == len(want)
     assert frequent_itemsets(spark.createDataFrame([], "items array<string>"), 0.15).collect() == []
+
+
+def test_grades_of_questions_with_large_ids(spark):
+    rows = [(q * 3_000_000_000, f"p{p}", (q + p) % 4, "j") for q in range(12) for p in range(12)]
+    found = ml.question_page_recommend(spark, table_dir(spark, {"judgments": (rows, "question_id long, path string, relevance int, judge string")}))
+    got = {(r.question_id, r.path): r.grade for r in found.collect()}
+    assert got and all((q // 3_000_000_000 + int(p[1:])) % 4 == grade for (q, p), grade in got.items())
