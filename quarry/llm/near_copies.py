@@ -125,6 +125,11 @@ def may_be_similar(percent: int):
         & ((differ <= MOST_BITS) | (F.least("n_a", "n_b") < FEW_SHINGLES))
 
 
+def in_first_shared_band():
+    """Whether ``band`` is the first one that two texts share: similar texts share many, and are to meet once."""
+    return F.array_position(F.zip_with("bands_a", "bands_b", lambda x, y: x == y), True) == F.col("band") + 1
+
+
 def _stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared work folder; Spark then knows its size when it picks a join."""
     path = scratch(df.sparkSession, name)
@@ -194,11 +199,11 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
         F.min("root").alias("least"), F.max("root").alias("most"), F.max(F.struct("company", "id", "root")).alias("leader")) \
         .where("least < most").select("band", "value", F.col("leader.root").alias("main"))
     # A band's members outside its leader's group meet all others; those inside are joined already.
-    here = named.join(still_open, ["band", "value"]).select("id", "band", "value", "root", "main").join(texts.select("id", *MARKS), "id")
-    side = lambda x: here.select("band", "value", "main", *[F.col(c).alias(f"{c}_{x}") for c in ["id", "root", *MARKS]])
+    here = named.join(still_open, ["band", "value"]).select("id", "band", "value", "root", "main").join(texts.select("id", "bands", *MARKS), "id")
+    side = lambda x: here.select("band", "value", "main", *[F.col(c).alias(f"{c}_{x}") for c in ["id", "root", "bands", *MARKS]])
     apart = F.expr("root_a <> root_b and (root_b = main or id_a < id_b)")
-    pairs = side("a").where("root_a <> main").join(side("b").drop("main"), ["band", "value"]).where(apart & may_be_similar(percent)) \
-        .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
+    pairs = side("a").where("root_a <> main").join(side("b").drop("main"), ["band", "value"]) \
+        .where(apart & may_be_similar(percent) & in_first_shared_band()).select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"))
     more = _confirmed(pairs, texts, percent)
     # Groups joined so far are stars already.
     roots = component_stars(roots.toDF("src", "dst").union(more))

@@ -3,7 +3,7 @@
 import random
 import re
 
-from quarry.llm.near_copies import near_copy_groups, without_near_copies
+from quarry.llm.near_copies import in_first_shared_band, near_copy_groups, without_near_copies
 
 
 def brute(docs, size, percent):
@@ -51,3 +51,8 @@ def test_repeated_rows_and_no_rows(spark):
     frame = spark.createDataFrame([(1, text), (1, text), (None, text), (None, None), (None, None)], "doc_id long, text string")
     assert sorted(map(str, (r.doc_id for r in without_near_copies(frame).collect()))) == ["1", "None"]
     assert without_near_copies(frame.limit(0)).collect() == []
+
+
+def test_two_texts_meet_in_one_band(spark):
+    bands = spark.createDataFrame([([9, 1, 2, 3], [8, 1, 5, 3])], "bands_a array<long>, bands_b array<long>").selectExpr("*", "explode(array(1, 3)) as band")
+    assert [r.band for r in bands.where(in_first_shared_band()).collect()] == [1]
