@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quarry.plans import corpus, text
 from quarry.sources.tables import read_table
+from tests.helpers import table_dir
 
 
 def _lower_terms(s):
@@ -211,3 +212,14 @@ def test_near_duplicates_of_a_long_page(spark):
     got = [tuple(r) for r in corpus.near_duplicates(docs).collect()]
     assert got == [("a", "b", 59_995 / 59_997)]
     assert time.time() - began < 60
+
+
+def test_inverted_index_moves_counts_once_and_drops_repeated_lines(spark, capsys):
+    lines = [("f", 1, "a b a"), ("f", 1, "a b a"), ("f", 2, "a"), ("g", 1, "a"), ("g", 2, "")]
+    base = table_dir(spark, {"text_lines": (lines, "file_path string, line_no long, value string")})
+    found = text.inverted_index(spark, base)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(value" in plan and "hashpartitioning(file_path#" not in plan.split("hashpartitioning(value")[0]
+    assert {r.value: (r.n_files, r.n_occurrences, [tuple(x) for x in r.postings]) for r in found.collect()} == {
+        "a": (2, 4, [("f", 3), ("g", 1)]), "b": (1, 1, [("f", 1)])}
