@@ -214,6 +214,15 @@ def test_near_duplicates_of_a_long_page(spark):
     assert time.time() - began < 60
 
 
+def test_page_terms_are_counted_without_moving_them(spark, capsys):
+    pages = spark.createDataFrame([("p", "x", "b a B"), ("q", None, "..."), ("r", None, None)], "path string, product string, body string")
+    found = corpus.co._page_terms(pages, ["path"])
+    found.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    row = found.collect()
+    assert [(r.path, r.dl, sorted(r.tfs)) for r in row] == [("p", 3, [1, 2])]
+
+
 def test_inverted_index_moves_counts_once_and_drops_repeated_lines(spark, capsys):
     lines = [("f", 1, "a b a"), ("f", 1, "a b a"), ("f", 2, "a"), ("g", 1, "a"), ("g", 2, "")]
     base = table_dir(spark, {"text_lines": (lines, "file_path string, line_no long, value string")})
