@@ -189,9 +189,11 @@ def read_tuple_updates(spark: SparkSession, out_dir: str) -> DataFrame:
     names = [n for n in files.list_names(spark, out_dir) if n.startswith("batch=")]
     if not names:
         return spark.createDataFrame([], "value string, count long")
-    part = lambda i: F.regexp_extract("value", r"^\((.*),(\d+)\)$", i)
+    # The count is what follows the last comma; a pattern would take several times as long.
     lines = spark.read.text([os.path.join(out_dir, n) for n in names])
-    return lines.select(part(1).alias("value"), part(2).cast("long").alias("count"))
+    count = F.rtrim(F.substring_index("value", ",", -1), F.lit(")"))
+    word = F.substring("value", F.lit(2), F.length("value") - F.length(count) - 3)
+    return lines.select(word.alias("value"), count.cast("long").alias("count"))
 
 
 def blocked_word_count(lines: DataFrame, rules_path: str, state_dir: str, checkpoint: str,

@@ -43,6 +43,17 @@ def test_snapshot_stream_restarts_without_recounting(spark):
     assert not [n for n in os.listdir(out) if n.startswith("_tmp")]
 
 
+def test_tuple_updates_keep_every_word(spark, tmp_path):
+    """Words may hold commas, brackets and the next-line character."""
+    words = ["a,1", "(b)", "c\u0085d", ")"]
+    (tmp_path / "in").mkdir()
+    _offer(str(tmp_path / "in"), "1.txt", [" ".join(words + words[:1])], time.time() - 10)
+    out = str(tmp_path / "out")
+    sw.rolling_word_count(sw.stream_scan_text(spark, str(tmp_path / "in")), out, str(tmp_path / "counts"), str(tmp_path / "ckpt"),
+                          "whitespace", tuples=True).awaitTermination()
+    assert sorted(map(tuple, sw.read_tuple_updates(spark, out).collect())) == sorted([(w, 1) for w in words] + [("a,1", 2)])
+
+
 def test_blocked_words_follow_rule_changes(spark):
     root = tempfile.mkdtemp(prefix="quarry-block-")
     inp, state, ckpt, rules = (os.path.join(root, x) for x in ("in", "state", "ckpt", "rules"))
