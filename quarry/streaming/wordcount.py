@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.tokens import tokens
+from quarry.session import setting
 from quarry.streaming import files
 
 # Written for null fields and read back as null; the empty token is "".
@@ -51,8 +52,10 @@ def _publish_snapshot(out_dir: str):
         if files.exists(spark, final):
             return
         tmp = os.path.join(out_dir, f"_tmp-{batch_id}-{uuid.uuid4().hex[:8]}")
-        (batch.repartition(1).write.option("header", True).option("emptyValue", '""').option("nullValue", NULL_MARK)
-         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(tmp))
+        # Few files for a small table, many for a large one; streams with state have this off otherwise.
+        with setting(spark, "spark.sql.adaptive.enabled", "true"):
+            (batch.hint("rebalance").write.option("header", True).option("emptyValue", '""').option("nullValue", NULL_MARK)
+             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(tmp))
         files.rename(spark, tmp, final)
     return write
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quarry.operators import sinks
 from quarry.operators import wordcount as wc
 from quarry.plans import io_jobs
+from quarry.session import setting
 from quarry.streaming import bids as sb
 from quarry.streaming import closing_windows
 from quarry.streaming import wordcount as sw
@@ -43,6 +44,18 @@ def test_snapshot_stream_restarts_without_recounting(spark):
     assert not [n for n in os.listdir(out) if n.startswith("_tmp")]
 
 
+def test_large_snapshot_is_written_by_many_tasks(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    _offer(str(tmp_path / "in"), "1.txt", [f"word{i}" for i in range(4000)], time.time() - 10)
+    out = str(tmp_path / "out")
+    with setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k"), \
+            setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
+        sw.snapshot_word_count(sw.stream_scan_text(spark, str(tmp_path / "in")), out, str(tmp_path / "ckpt")).awaitTermination()
+    found = sw.latest_snapshot(spark, out)
+    assert len(found.inputFiles()) > 1
+    assert found.count() == found.where("count = 1").distinct().count() == 4000
+
+
 def test_tuple_updates_keep_every_word(spark, tmp_path):
     """Words may hold commas, brackets and the next-line character."""
     words = ["a,1", "(b)", "c\u0085d", ")"]
