@@ -60,6 +60,11 @@ class WordHashes(dict):
 _hashes = WordHashes()
 
 
+def forget_words() -> None:
+    """Empty the cache of this process.  A worker lives on after its task, and later jobs need its memory."""
+    _hashes.clear()
+
+
 def shingle_hashes(text: str | None, words: int) -> np.ndarray:
     """Sorted distinct 64-bit hashes of all runs of ``words`` words; a shorter text is one shingle."""
     found = as_bytes(text).translate(LOWER).split()
@@ -170,7 +175,7 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
         for texts in batches:
             yield pd.DataFrame([sketch(t, words) for t in texts],
                                columns=["n_shingles", "set_high", "set_low", "bits_high", "bits_low", "odd", "bands", "shingles"])
-        _hashes.clear()
+        forget_words()
 
     sketched = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), sketches("text").alias("s")) \
         .select("doc_id", "row_key", "s.*", F.monotonically_increasing_id().alias("id"))

@@ -20,7 +20,7 @@ LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 els
 class SlotCache(dict):
     """Word to hashed slot; emptied when it holds ``most`` words, so memory stays bounded."""
 
-    def __init__(self, salt: bytes = b"", most: int = 400_000):
+    def __init__(self, salt: bytes = b"", most: int = 100_000):
         super().__init__()
         self.salt, self.most = zlib.crc32(salt), most
 

@@ -34,6 +34,12 @@ def features(text: str | None) -> np.ndarray:
     return np.unique(np.concatenate([_words.of(words), _beginnings.of([w[:BEGINNING] for w in words])]))
 
 
+def forget_words() -> None:
+    """Empty the caches of this process.  A worker lives on after its task, and later jobs need its memory."""
+    _words.clear()
+    _beginnings.clear()
+
+
 def sigmoid(z):
     return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
@@ -135,6 +141,7 @@ def category_probabilities(docs: DataFrame, chain: Chain) -> DataFrame:
     def apply(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             yield pd.DataFrame([shared.value.of(t) for t in texts], columns=chain.categories, dtype="float64")
+        forget_words()
 
     return docs.withColumn("toxicity", apply("text"))
 

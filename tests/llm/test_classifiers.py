@@ -58,3 +58,16 @@ def test_no_labels_and_odd_texts(spark):
     scores = [r.score for r in quality.quality_scores(frame, quality.train(frame, none)).collect()]
     assert len(scores) == 4 and all(0 <= s <= 1 for s in scores)
     assert quality.quality_scores(frame.limit(0), quality.train(frame, none)).collect() == []
+
+
+def test_workers_let_go_of_the_words_they_scored(spark):
+    """Words are made up for the test."""
+    def held(batches):
+        for batch in batches:
+            yield batch.assign(id=len(toxicity._words) + len(toxicity._beginnings))
+
+    docs = spark.range(400).repartition(4).selectExpr("concat('word', id, ' other', id) text")
+    toxicity.ship_package(spark)
+    chain = toxicity.fit_chain([], np.zeros((0, 1)), ["toxic"])
+    assert toxicity.category_probabilities(docs, chain).where("toxicity.toxic >= 0").count() == 400
+    assert [r.id for r in spark.range(8).repartition(8).mapInPandas(held, "id long").distinct().collect()] == [0]
