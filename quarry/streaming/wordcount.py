@@ -192,7 +192,7 @@ def read_tuple_updates(spark: SparkSession, out_dir: str) -> DataFrame:
     names = [n for n in files.list_names(spark, out_dir) if n.startswith("batch=")]
     if not names:
         return spark.createDataFrame([], "value string, count long")
-    # The count is what follows the last comma; a pattern would take several times as long.
+    # The count is what follows the last comma; words may hold any character but line ends.
     lines = spark.read.text([os.path.join(out_dir, n) for n in names])
     count = F.rtrim(F.substring_index("value", ",", -1), F.lit(")"))
     word = F.substring("value", F.lit(2), F.length("value") - F.length(count) - 3)
