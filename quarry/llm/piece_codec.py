@@ -197,6 +197,11 @@ class PieceCodec:
     def encode(self, text: str) -> np.ndarray:
         return next(self.encode_all([text]))
 
+    def forget_words(self) -> None:
+        """Drop the cuts of known words.  A worker lives on after its task, and later jobs need its memory."""
+        for known in self.known:
+            known.clear()
+
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.plain.__getitem__, ids.tolist()))[1:].decode()
 
@@ -237,6 +242,7 @@ class Pieces:
                         part, size = [], 0
                 yield part
                 part, size = [], 0
+            codec.forget_words()
 
         @F.pandas_udf("array<int>")
         def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -3,10 +3,12 @@
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from quarry.llm import piece_codec
 from quarry.llm.piece_codec import PieceCodec, Pieces, encoded_documents
 
 TEXTS = ["", " ", "Hello world,  this is   spaced\n\n  out\tand tabbed ", "▁under▁ <s> <0x41> </s>", "漢字 😀 é é ﬁ İ\r\n\0",
@@ -69,3 +71,9 @@ def test_documents(spark):
     back = frame.select("text", pieces.encode("text").alias("ids")).select("text", pieces.decode("ids").alias("back"))
     assert all(r.back == r.text for r in back.collect())
     assert encoded_documents(frame.limit(0)).collect() == []
+
+
+def test_a_worker_keeps_no_words_after_a_task(spark):
+    texts = pd.Series(["some words to cut", None, "and some more"])
+    assert [i is None for part in Pieces(spark)._encode.func(iter([texts])) for i in part] == [False, True, False]
+    assert [any(codec.known) for codec in piece_codec._codecs.values()] == [False]
