@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.session import setting
+
 BIDS_SCHEMA = ("bid_id long, bidtime timestamp, price decimal(10,2), item string, supplier_id string, "
                "arrived_at timestamp")
 
@@ -39,8 +41,15 @@ def start_file_sink(bids: DataFrame, out_dir: str, checkpoint: str, available_no
 
 
 def start_dedup_sink(bids: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
+    """Append each bid's first delivery to Parquet files.
+
+    Every micro-batch opens and saves each part of the state, however little is in it,
+    so there are no more parts than two for each core."""
     w = (dedup_bids(bids).writeStream.format("parquet").option("checkpointLocation", checkpoint)
          .outputMode("append"))
     if available_now:
         w = w.trigger(availableNow=True)
-    return w.start(out_dir)
+    spark = bids.sparkSession
+    parts = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
+    with setting(spark, "spark.sql.shuffle.partitions", str(parts)):
+        return w.start(out_dir)

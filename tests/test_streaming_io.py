@@ -341,3 +341,16 @@ def test_windows_close_once(spark):
     got = {tuple(r) for r in closing_windows.window_totals(spark, out).collect()}
     assert got == {(naive(a), naive(a + 10), n, total and Decimal(total), naive(by)) for a, n, total, by in [
         (0, 2, 5, 360), (10, 2, 9, 720), (30, 1, None, None), (40, 1, 5, None), (60, 2, 17, None)]}
+
+
+def test_dedup_state_has_no_more_parts_than_the_cores_need(spark, tmp_path):
+    """Made-up bids; a session set up for large shuffles."""
+    at = "timestamp_seconds(1772323200 + id * 60)"
+    spark.range(100).selectExpr("id % 60 bid_id", f"{at} bidtime", "cast(1 as decimal(10,2)) price", "'x' item", "'s' supplier_id",
+                                f"{at} arrived_at").coalesce(1).write.parquet(str(tmp_path / "in"))
+    out, checkpoint = str(tmp_path / "out"), tmp_path / "checkpoint"
+    with setting(spark, "spark.sql.shuffle.partitions", "40"):
+        sb.start_dedup_sink(sb.stream_bids(spark, str(tmp_path / "in")), out, str(checkpoint)).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    assert spark.read.parquet(out).count() == 60
+    assert len([p for p in (checkpoint / "state" / "0").iterdir() if p.name.isdigit()]) == 2 * spark.sparkContext.defaultParallelism
