@@ -232,3 +232,11 @@ def test_inverted_index_moves_counts_once_and_drops_repeated_lines(spark, capsys
     assert "hashpartitioning(value" in plan and "hashpartitioning(file_path#" not in plan.split("hashpartitioning(value")[0]
     assert {r.value: (r.n_files, r.n_occurrences, [tuple(x) for x in r.postings]) for r in found.collect()} == {
         "a": (2, 4, [("f", 3), ("g", 1)]), "b": (1, 1, [("f", 1)])}
+
+
+def test_only_terms_that_may_be_asked_for_are_kept(spark):
+    """Made-up pages: lengths count every term, but unasked terms take no space."""
+    pages = spark.createDataFrame([("a", "p", " ".join(f"w{i}" for i in range(500)) + " pump pump"), ("b", "p", "valve")], "path string, product string, body string")
+    asked = spark.createDataFrame([("pump",)], "term string").select(F.xxhash64("term").alias("word"))
+    found = {r.path: (r.dl, len(r.words), max(r.tfs, default=0)) for r in corpus.co._page_terms(pages, ["path"], asked).collect()}
+    assert found == {"a": (502, 1, 2), "b": (1, 0, 0)}
