vector_search: let every two blocks of vectors meet once

Symptom: The shuffle grew with the square of the number of vectors, from 9 MB for 10,256 to 173 MB for 51,282.
Evidence: Of that, 157 MB were vectors: each was sent twice for every block, once to be compared and once to be found, with its elements widened to double precision.
Fix: Two blocks now meet in one tile that searches in both directions, and vectors travel in their stored precision.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 487 -> 254 s, shuffle 0.86 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.17 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 155 -> 86 MB; at 6 GB of input CPU 7701 -> 4799 s, shuffle 29.09 -> 11.67 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.02 GB, longest task 62 -> 46 s, peak JVM execution memory of a task 520 -> 319 MB; with hot keys, at 1 GB of input CPU 181 -> 173 s, shuffle 0.21 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.10 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 107 -> 72 MB.

@@ -238,14 +238,16 @@ def judgment_consensus(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def usable_vectors(emb: DataFrame) -> DataFrame:
-    """Embeddings of the most common length with no null or NaN element and non-zero norm."""
+    """Embeddings of the most common length with no null or NaN element and non-zero norm.
+
+    ``v`` holds the elements of ``embedding`` in double precision."""
     e = emb.where(F.col("embedding").isNotNull()).withColumn("_len", F.size("embedding"))
     common = e.groupBy("_len").agg(F.count(F.lit(1)).alias("_n")) \
               .select(F.max_by("_len", F.struct("_n", "_len"))).scalar()
     v = e.where(F.col("_len") == common).withColumn("v", F.col("embedding").cast("array<double>"))
     bad = F.exists("v", lambda x: x.isNull() | F.isnan(x))
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda acc, x: acc + x * x))
-    return v.where(~bad).withColumn("norm", norm).where(F.col("norm") > 0).select("vec_id", "v", "norm")
+    return v.where(~bad).withColumn("norm", norm).where(F.col("norm") > 0).select("vec_id", "embedding", "v", "norm")
 
 
 VECTOR_BLOCK_ROWS = 16384
@@ -254,25 +256,33 @@ VECTOR_STRIP_ROWS = 256
 
 
 def _block_top_k(k: int):
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        q = pdf[pdf["role"] == 0]
-        c = pdf[pdf["role"] == 1].sort_values("vec_id")  # equal cosines then follow the smaller id
+    def best(queries: tuple, candidates: tuple) -> list[tuple]:
+        found = []
+        (qi, qm), (ci, cm) = queries, candidates
+        kk = min(k, len(ci))
+        for at in range(0, len(qi), VECTOR_STRIP_ROWS):
+            ids = qi[at:at + VECTOR_STRIP_ROWS]
+            sims = qm[at:at + VECTOR_STRIP_ROWS] @ cm.T
+            sims[ids[:, None] == ci[None, :]] = -np.inf
+            least = np.partition(sims, len(ci) - kk, axis=1)[:, len(ci) - kk]
+            for row, vec_id, low in zip(sims, ids, least):
+                near = np.flatnonzero(row >= low)
+                near = near[np.argsort(-row[near], kind="stable")][:kk]
+                near = near[np.isfinite(row[near])]
+                found.append((np.full(len(near), vec_id), ci[near], row[near]))
+        return found
+
+    def fn(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        sides = []
+        for block in sorted(set(key)):
+            side = pdf[pdf["block"] == block].sort_values("vec_id")  # equal cosines then follow the smaller id
+            if len(side):
+                sides.append((side["vec_id"].to_numpy(), np.vstack(side["v"].to_numpy()) / side["norm"].to_numpy()[:, None]))
         found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
-        if len(q) and len(c):
-            qm = np.vstack(q["v"].to_numpy()) / q["norm"].to_numpy()[:, None]
-            cm = np.vstack(c["v"].to_numpy()) / c["norm"].to_numpy()[:, None]
-            qi, ci = q["vec_id"].to_numpy(), c["vec_id"].to_numpy()
-            kk = min(k, len(ci))
-            for at in range(0, len(qi), VECTOR_STRIP_ROWS):
-                ids = qi[at:at + VECTOR_STRIP_ROWS]
-                sims = qm[at:at + VECTOR_STRIP_ROWS] @ cm.T
-                sims[ids[:, None] == ci[None, :]] = -np.inf
-                least = np.partition(sims, len(ci) - kk, axis=1)[:, len(ci) - kk]
-                for row, vec_id, low in zip(sims, ids, least):
-                    near = np.flatnonzero(row >= low)
-                    near = near[np.argsort(-row[near], kind="stable")][:kk]
-                    near = near[np.isfinite(row[near])]
-                    found.append((np.full(len(near), vec_id), ci[near], row[near]))
+        if key[0] == key[1]:
+            found += best(sides[0], sides[0])
+        elif len(sides) == 2:
+            found += best(*sides) + best(*reversed(sides))
         return pd.DataFrame(dict(zip(("vec_id", "neighbor_id", "cosine"), map(np.concatenate, zip(*found)))))
     return fn
 
@@ -280,29 +290,28 @@ def _block_top_k(k: int):
 def nearest_neighbours(vecs: DataFrame, k: int = 5, block_rows: int = VECTOR_BLOCK_ROWS) -> DataFrame:
     """Exact top-``k`` cosine neighbours by tiled matrix products.
 
-    Vectors are split into blocks; every (query block, candidate block) tile
-    is one group holding two blocks, scored with one matrix product that
-    keeps only the best ``k`` per query.  A final per-query top-k merges
-    the tiles.  No pair is ever materialised as a row."""
+    Vectors are split into blocks.  Every two blocks, and every block with
+    itself, meet once in a tile, where each vector of one block looks for its
+    best ``k`` in the other.  A final per-vector top-k merges the tiles.
+    No pair is ever materialised as a row."""
     spark = vecs.sparkSession
     ship_package(spark)
     n = vecs.select(F.count(F.lit(1))).first()[0]
     n_blocks = max(1, -(-n // block_rows))
-    v = vecs.withColumn("blk", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)))
-    others = F.sequence(F.lit(0), F.lit(n_blocks - 1))
-    as_q = v.select("vec_id", "v", "norm", F.lit(0).alias("role"), F.col("blk").alias("qb"),
-                    F.explode(others).alias("cb"))
-    as_c = v.select("vec_id", "v", "norm", F.lit(1).alias("role"), F.explode(others).alias("qb"),
-                    F.col("blk").alias("cb"))
-    tiles = as_q.unionByName(as_c).groupBy("qb", "cb").applyInPandas(
+    v = vecs.select("vec_id", "v", "norm", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int").alias("block"))
+    tiles = F.transform(F.sequence(F.lit(0), F.lit(n_blocks - 1)), lambda other: F.struct(
+        F.least("block", other).alias("low"), F.greatest("block", other).alias("high")))
+    found = v.select("*", F.inline(tiles)).groupBy("low", "high").applyInPandas(
         _block_top_k(k), "vec_id long, neighbor_id long, cosine double")
     w = Window.partitionBy("vec_id").orderBy(F.col("cosine").desc(), F.col("neighbor_id").asc())
-    best = tiles.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    best = found.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return best.select("vec_id", F.col("rank").cast("int"), "neighbor_id", "cosine")
 
 
 def vector_search(spark: SparkSession, base_dir: str) -> DataFrame:
-    return nearest_neighbours(usable_vectors(read_table(spark, base_dir, "embeddings")), 5)
+    vectors = usable_vectors(read_table(spark, base_dir, "embeddings"))
+    # The stored elements are half as wide as those of ``v``.
+    return nearest_neighbours(vectors.select("vec_id", F.col("embedding").alias("v"), "norm"), 5)
 
 
 PAGE_LINKS_SQL = r"""
