vector_search: find a vector's best candidates by group maxima

Symptom: CPU time grew far faster than the number of vectors: 1553 CPU seconds a GB for 51,282 vectors, 215 for 10,256.
Evidence: 1119 of the 1553 were spent in Python. Besides the matrix product, the largest part was a selection over every row of cosines to find its fifth-highest value.
Fix: The selection now runs over the maxima of groups of 16 cosines, whose fifth-highest is a safe lower limit; and pairs of equal ids are looked for only where a block meets itself.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 487 -> 254 s, shuffle 0.86 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.17 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 155 -> 86 MB; at 6 GB of input CPU 7701 -> 4799 s, shuffle 29.09 -> 11.67 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.02 GB, longest task 62 -> 46 s, peak JVM execution memory of a task 520 -> 319 MB; with hot keys, at 1 GB of input CPU 181 -> 173 s, shuffle 0.21 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.10 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 107 -> 72 MB.

@@ -255,6 +255,18 @@ VECTOR_BLOCK_ROWS = 16384
 VECTOR_STRIP_ROWS = 256
 
 
+def _reached(sims: np.ndarray, k: int) -> np.ndarray:
+    """For each row a value that at least ``k`` of its columns reach, close to the ``k``-th highest.
+
+    It is the ``k``-th highest among the maxima of groups of columns, which is found far sooner."""
+    groups = max(k, sims.shape[1] // 16)
+    size = sims.shape[1] // groups
+    tops = sims[:, :groups * size].reshape(len(sims), size, groups).max(axis=1)
+    if np.isnan(tops).any():  # vectors with infinite elements, which must not hide the others of a group
+        tops = sims
+    return np.partition(tops, tops.shape[1] - k, axis=1)[:, tops.shape[1] - k]
+
+
 def _block_top_k(k: int):
     def best(queries: tuple, candidates: tuple) -> list[tuple]:
         found = []
@@ -263,9 +275,9 @@ def _block_top_k(k: int):
         for at in range(0, len(qi), VECTOR_STRIP_ROWS):
             ids = qi[at:at + VECTOR_STRIP_ROWS]
             sims = qm[at:at + VECTOR_STRIP_ROWS] @ cm.T
-            sims[ids[:, None] == ci[None, :]] = -np.inf
-            least = np.partition(sims, len(ci) - kk, axis=1)[:, len(ci) - kk]
-            for row, vec_id, low in zip(sims, ids, least):
+            if queries is candidates:  # else no id is on both sides
+                sims[ids[:, None] == ci[None, :]] = -np.inf
+            for row, vec_id, low in zip(sims, ids, _reached(sims, kk)):
                 near = np.flatnonzero(row >= low)
                 near = near[np.argsort(-row[near], kind="stable")][:kk]
                 near = near[np.isfinite(row[near])]

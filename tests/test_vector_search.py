@@ -47,6 +47,16 @@ def test_vectors_that_cannot_be_compared(spark):
     assert corpus.vector_search(spark, nothing).collect() == []
 
 
+def test_value_reached_by_the_best():
+    sims = np.random.default_rng(3).normal(size=(50, 333))
+    low = corpus._reached(sims.copy(), 5)
+    best = np.sort(sims, axis=1)[:, ::-1]
+    assert (low <= best[:, 4]).all() and (low > best[:, 20]).all()  # few others are looked at
+    sims[:, 7] = np.nan  # counts as one of the best, as in a full sort
+    assert (corpus._reached(sims, 5) == np.sort(sims, axis=1)[:, -5]).all()
+    assert (corpus._reached(sims[:, :5], 5) == sims[:, :5].min(axis=1)).all()
+
+
 def test_each_vector_is_sent_once_for_every_block(spark):
     base = table_dir(spark, {"embeddings": ([(i, v, 0) for i, v in made_vectors()], SCHEMA)})
     vectors = corpus.usable_vectors(spark.read.parquet(f"{base}/embeddings.parquet"))
