@@ -97,7 +97,7 @@ def latest_counts(spark: SparkSession, state_dir: str) -> DataFrame:
     names = sorted(n for n in files.list_names(spark, state_dir) if n.startswith("v="))
     if not names:
         return spark.createDataFrame([], "value string, count long")
-    return spark.read.parquet(os.path.join(state_dir, names[-1]))
+    return spark.read.parquet(os.path.join(state_dir, names[-1])).select("value", "count")
 
 
 def _prior_version(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame:
@@ -106,29 +106,27 @@ def _prior_version(spark: SparkSession, state_dir: str, batch_id: int) -> DataFr
     names = [n for n in names if n < os.path.basename(_merge_versions(state_dir, batch_id))]
     if not names:
         return spark.createDataFrame([], "value string, count long")
-    return spark.read.parquet(os.path.join(state_dir, names[-1]))
+    return spark.read.parquet(os.path.join(state_dir, names[-1])).select("value", "count")
 
 
 def _merge_counts(state_dir: str, batch_counts_fn, emit=None):
     """foreachBatch body: merge one batch's counts into the next version of
-    the count table; ``emit(batch_counts_with_prior, batch_id)`` may write
-    per-batch output first.  Versions are published by rename, and a
-    replayed batch id finds its version already there."""
+    the count table.  Its column ``added`` tells how often a word came in this
+    batch; ``emit(next_version, batch_id)`` may write per-batch output from it
+    before it is published.  Versions are published by rename, and a replayed
+    batch id finds its version already there."""
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         final = _merge_versions(state_dir, batch_id)
         if files.exists(spark, final):
             return
-        prior = _prior_version(spark, state_dir, batch_id)
-        counts = batch_counts_fn(batch).persist()  # read for the updates and for the next version
-        if emit is not None:
-            with_prior = counts.join(prior.withColumnRenamed("count", "prior"), "value", "left") \
-                .withColumn("prior", F.coalesce("prior", F.lit(0)))
-            emit(with_prior, batch_id)
-        merged = prior.unionByName(counts).groupBy("value").agg(F.sum("count").cast("long").alias("count"))
+        counts = batch_counts_fn(batch).withColumn("added", F.col("count"))
+        prior = _prior_version(spark, state_dir, batch_id).withColumn("added", F.lit(0).cast("long"))
+        merged = prior.unionByName(counts).groupBy("value").agg(F.sum("count").alias("count"), F.sum("added").alias("added"))
         tmp = os.path.join(state_dir, f"_tmp-{batch_id}-{uuid.uuid4().hex[:8]}")
         merged.write.parquet(tmp)
-        counts.unpersist()
+        if emit is not None:
+            emit(spark.read.schema(merged.schema).parquet(tmp), batch_id)
         files.rename(spark, tmp, final)
     return merge
 
@@ -148,13 +146,15 @@ def rolling_word_count(lines: DataFrame, out_dir: str, state_dir: str, checkpoin
         return (batch.select(F.explode(tokens(F.col("value"), profile)).alias("value"))
                 .groupBy("value").agg(F.count(F.lit(1)).cast("long").alias("count")))
 
-    def emit(with_prior: DataFrame, batch_id: int) -> None:
-        spark = with_prior.sparkSession
+    def emit(counts: DataFrame, batch_id: int) -> None:
+        spark = counts.sparkSession
         final = os.path.join(out_dir, f"batch={batch_id:010d}")
         if files.exists(spark, final):
             return
-        n, p = F.col("count"), F.col("prior")
-        chunks = with_prior.select(
+        n, p = F.col("n"), F.col("p")
+        seen = counts.where(F.col("added") > 0).select(
+            "value", F.col("added").alias("n"), (F.col("count") - F.col("added")).alias("p"))
+        chunks = seen.select(
             "value", n, p, F.explode(F.sequence(F.lit(0).cast("long"),
                                                 F.floor((n - 1) / EXPAND_CHUNK).cast("long"))).alias("_c"))
         chunks = chunks.repartition(F.col("value"), F.col("_c"))

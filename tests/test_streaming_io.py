@@ -160,6 +160,24 @@ def test_rolling_stream_emits_every_update_once(spark):
     assert dict(sw.latest_counts(spark, state).collect()) == {"a": 3, "b": 2}
 
 
+def test_updates_are_read_from_the_merged_counts(spark, tmp_path):
+    """The counts of a batch are merged once, and its updates need no join with the counts before."""
+    state, seen = str(tmp_path / "counts"), []
+
+    def emit(counts, batch_id):
+        plan = counts._jdf.queryExecution().optimizedPlan().toString()
+        seen.append((batch_id, {r.value: (r["count"], r.added) for r in counts.collect()}, "Join" in plan or "Aggregate" in plan))
+
+    words = lambda batch: batch.select(F.explode(F.split("value", " ")).alias("value"))
+    merge = sw._merge_counts(state, lambda batch: words(batch).groupBy("value").count(), emit)
+    merge(spark.createDataFrame([("a b a",), (None,), ("",)], "value string"), 0)
+    merge(spark.createDataFrame([("b c",), ("b c",)], "value string"), 1)
+    merge(spark.createDataFrame([("b c",)], "value string"), 1)  # a batch that is offered again
+    assert seen == [(0, {"a": (2, 2), "b": (1, 1), "": (1, 1)}, False),
+                    (1, {"a": (2, 0), "b": (3, 2), "c": (2, 2), "": (1, 0)}, False)]
+    assert dict(sw.latest_counts(spark, state).collect()) == {"a": 2, "b": 3, "c": 2, "": 1}
+
+
 def test_watermark_stream_matches_arrival_batches(spark):
     from quarry.plans import arrivals
     from tests.helpers import table_dir
